@@ -4,11 +4,13 @@ Every check is an ordinary lazy DataFrame. The gates of the cleaning job are
 evaluated together as one small table (``gate_violations``) so that a single
 action answers all six; ``enforce_gates`` raises for the lowest failing one.
 
-Scale notes: repeated keys are detected with a grouped count (partial
-aggregation on the map side), so a customer pasted millions of times moves one
-row per partition. Nothing here joins raw rows with repeated keys: the key-set
-and tenure comparisons join per-key or per-(key, tenure) summaries, whose size
-per key is bounded by the number of distinct tenure values, never by copies.
+Scale notes: both sheets are first reduced to one summary row per key (row
+count, the set of distinct tenures, outcome violations) with partial
+aggregation on the map side, so a customer pasted millions of times moves one
+row per partition. One full outer join of the two key summaries then answers
+the unique-key, key-set, tenure and outcome gates. No step joins raw rows
+that share a key; per key the work is bounded by the number of distinct
+tenure values, never by the number of copies.
 """
 
 from __future__ import annotations
@@ -58,6 +60,45 @@ def check_unique_key(customers: DataFrame, accounts: DataFrame,
         repeated_keys(accounts, cfg.ACCOUNT_SHEET, key))
 
 
+def _bad_outcome(column: str = "exited",
+                 allowed: Sequence[int] = cfg.EXPECTED_OUTCOMES):
+    c = F.col(column)
+    return c.isNotNull() & ~c.isin(list(allowed))
+
+
+def key_summary(customers: DataFrame, accounts: DataFrame, key: str = cfg.KEY,
+                tenure: str = "tenure", outcome: str = "exited") -> DataFrame:
+    """One row per key of either deduplicated sheet, the two sides side by side.
+
+    Columns: ``k_c``/``k_a`` (the key on each side, null when absent),
+    ``c_rows``/``a_rows``, ``c_tenures``/``a_tenures`` (distinct tenures as
+    one-field structs, so a null tenure is kept as a member) and ``a_bad``
+    (account rows whose outcome is not allowed). Keys are matched with plain
+    equality, so null keys never match and show on their own side only.
+    """
+    c = customers.groupBy(F.col(key).alias("k_c")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("c_rows"),
+        F.collect_set(F.struct(F.col(tenure).alias("t"))).alias("c_tenures"))
+    a = accounts.groupBy(F.col(key).alias("k_a")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("a_rows"),
+        F.collect_set(F.struct(F.col(tenure).alias("t"))).alias("a_tenures"),
+        F.count_if(_bad_outcome(outcome)).cast("bigint").alias("a_bad"))
+    return c.join(a, F.col("k_c") == F.col("k_a"), "full_outer")
+
+
+def _tenure_disagreements(summary: DataFrame) -> DataFrame:
+    """Per matched key, the distinct (customer, account) tenure pairs that disagree."""
+    pairs = F.flatten(F.transform(
+        F.col("c_tenures"),
+        lambda ct: F.transform(F.col("a_tenures"),
+                               lambda at: F.struct(ct["t"].alias("tenure_customer"),
+                                                   at["t"].alias("tenure_account")))))
+    bad = F.filter(pairs, lambda p: ~F.coalesce(
+        p["tenure_customer"] == p["tenure_account"], F.lit(False)))
+    return summary.where(F.col("k_c").isNotNull() & F.col("k_a").isNotNull()).select(
+        F.col("k_c").alias("customer_id"), bad.alias("bad"))
+
+
 def key_set_difference(customers: DataFrame, accounts: DataFrame,
                        key: str = cfg.KEY) -> DataFrame:
     """Gate 3 as data: keys found on one sheet only, with the sheet that lacks them.
@@ -79,16 +120,17 @@ def tenure_reconcile(customers: DataFrame, accounts: DataFrame, key: str = cfg.K
                      tenure: str = "tenure") -> DataFrame:
     """Gate 4 as data: matched keys whose two tenures differ or are null.
 
-    Two nulls also disagree. Each side is first reduced to its distinct
-    (key, tenure) pairs, so a key repeated on both sheets yields one row per
-    distinct disagreement instead of one per pair of copies.
+    Two nulls also disagree. When keys are unique (the gates require it) this
+    is one row per customer; a key repeated on a sheet yields one row per
+    distinct disagreeing pair of tenure values rather than one per pair of
+    copies, so the output stays bounded by the tenure domain.
     """
-    c = customers.select(F.col(key).alias("customer_id"),
-                         F.col(tenure).alias("tenure_customer")).distinct()
-    a = accounts.select(F.col(key).alias("customer_id"),
-                        F.col(tenure).alias("tenure_account")).distinct()
-    agree = F.coalesce(F.col("tenure_customer") == F.col("tenure_account"), F.lit(False))
-    return c.join(a, "customer_id", "inner").where(~agree)
+    summary = key_summary(customers, accounts, key, tenure)
+    return (_tenure_disagreements(summary)
+            .select("customer_id", F.explode("bad").alias("p"))
+            .select("customer_id",
+                    F.col("p.tenure_customer").cast("int").alias("tenure_customer"),
+                    F.col("p.tenure_account").cast("int").alias("tenure_account")))
 
 
 def geography_domain_difference(values: DataFrame, column: str = "Geography",
@@ -98,27 +140,28 @@ def geography_domain_difference(values: DataFrame, column: str = "Geography",
 
     One row per value: ``unexpected`` if observed only, ``missing`` if expected
     only. Comparison is exact. With ``ignore_nulls=False`` a null is unexpected.
+    The expected set is a literal array, so no second table is scanned.
     """
-    spark = values.sparkSession
     observed = values.select(F.col(column).alias("value"))
     if ignore_nulls:
         observed = observed.where(F.col("value").isNotNull())
-    observed = observed.distinct().withColumn("seen", F.lit(True))
-    exp = spark.createDataFrame([(v,) for v in expected], "value string").withColumn(
-        "wanted", F.lit(True))
-    j = observed.join(exp, observed["value"].eqNullSafe(exp["value"]), "full_outer")
-    return j.where(F.col("seen").isNull() | F.col("wanted").isNull()).select(
-        F.coalesce(observed["value"], exp["value"]).alias("value"),
-        F.when(F.col("wanted").isNull(), F.lit("unexpected"))
-        .otherwise(F.lit("missing")).alias("kind"))
+    observed = observed.groupBy("value").agg(F.lit(True).alias("seen"))
+    wanted = F.array(*[F.lit(v) for v in expected])
+    unexpected = observed.where(
+        F.col("value").isNull() | ~F.array_contains(wanted, F.col("value"))).select(
+        "value", F.lit("unexpected").alias("kind"))
+    present = observed.agg(F.collect_set("value").alias("vals"))
+    missing = present.select(F.explode(F.array_except(wanted, F.col("vals"))).alias("value"),
+                             F.lit("missing").alias("kind"))
+    return unexpected.unionByName(missing)
 
 
 def exited_violations(accounts: DataFrame, column: str = "exited",
                       allowed: Sequence[int] = cfg.EXPECTED_OUTCOMES) -> DataFrame:
     """Distinct non-null outcomes outside ``allowed`` with their row counts."""
-    c = F.col(column)
-    return (accounts.where(c.isNotNull() & ~c.isin(list(allowed)))
-            .groupBy(c.alias("value")).agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+    return (accounts.where(_bad_outcome(column, allowed))
+            .groupBy(F.col(column).cast("int").alias("value"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 
 def gate_violations(customers: DataFrame, accounts: DataFrame,
@@ -131,25 +174,35 @@ def gate_violations(customers: DataFrame, accounts: DataFrame,
     them: geography of customers whose key has an account, and outcomes
     weighted by the number of customer rows they would join.
     """
-    spark = customers.sparkSession
-    g1 = repeated_keys(customers, cfg.CUSTOMER_SHEET, key).agg(F.count(F.lit(1)).alias("n"))
-    g2 = repeated_keys(accounts, cfg.ACCOUNT_SHEET, key).agg(F.count(F.lit(1)).alias("n"))
-    g3 = key_set_difference(customers, accounts, key).agg(F.count(F.lit(1)).alias("n"))
-    g4 = tenure_reconcile(customers, accounts, key).agg(F.count(F.lit(1)).alias("n"))
-    account_keys = accounts.select(F.col(key).alias("CustomerId")).distinct()
-    joined_geo = cleaned_customers.join(account_keys, "CustomerId", "left_semi")
-    g5 = geography_domain_difference(joined_geo).agg(F.count(F.lit(1)).alias("n"))
-    bad = accounts.where(F.col("exited").isNotNull() & ~F.col("exited").isin(
-        list(cfg.EXPECTED_OUTCOMES))).groupBy(key).agg(F.count(F.lit(1)).alias("bad"))
-    g6 = bad.join(key_counts(customers, key), key, "inner").agg(
-        F.coalesce(F.sum(F.col("bad") * F.col("rows")), F.lit(0)).alias("n"))
-    parts = [g1, g2, g3, g4, g5, g6]
-    out = None
-    for (gate, name), part in zip(GATE_NAMES, parts):
-        row = part.select(F.lit(gate).alias("gate"), F.lit(name).alias("name"),
-                          F.col("n").cast("bigint").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn("passed", F.col("violations") == 0)
+    summary = key_summary(customers, accounts, key)
+    both = F.col("k_c").isNotNull() & F.col("k_a").isNotNull()
+    # A null key on a side appears there as a summary row with a null key.
+    c_side = F.col("c_rows").isNotNull()
+    a_side = F.col("a_rows").isNotNull()
+    ten = _tenure_disagreements(summary).agg(
+        F.coalesce(F.sum(F.size("bad")), F.lit(0)).cast("bigint").alias("g4"))
+    keyed = summary.agg(
+        F.count_if(F.col("c_rows") > 1).cast("bigint").alias("g1"),
+        F.count_if(F.col("a_rows") > 1).cast("bigint").alias("g2"),
+        (F.count_if(c_side & F.col("k_a").isNull())
+         + F.count_if(a_side & F.col("k_c").isNull())).cast("bigint").alias("g3"),
+        F.coalesce(F.sum(F.when(both, F.col("a_bad") * F.col("c_rows"))),
+                   F.lit(0)).cast("bigint").alias("g6"))
+    account_keys = accounts.select(F.col(key).alias("CustomerId")).where(
+        F.col("CustomerId").isNotNull()).distinct()
+    joined_geo = (cleaned_customers.select("CustomerId", "Geography")
+                  .where(F.col("Geography").isNotNull())
+                  .join(account_keys, "CustomerId", "left_semi"))
+    g5 = geography_domain_difference(joined_geo).agg(
+        F.count(F.lit(1)).cast("bigint").alias("g5"))
+    counts = keyed.select(
+        "g1", "g2", "g3", ten.scalar().alias("g4"), g5.scalar().alias("g5"), "g6")
+    stack = F.array(*[
+        F.struct(F.lit(gate).alias("gate"), F.lit(name).alias("name"),
+                 F.col(f"g{gate}").alias("violations"))
+        for gate, name in GATE_NAMES])
+    return (counts.select(F.inline(stack))
+            .withColumn("passed", F.col("violations") == 0))
 
 
 def enforce_gates(gates: DataFrame) -> list[tuple[int, str, int]]:

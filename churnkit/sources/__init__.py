@@ -1 +1 @@
-"""Sources and sinks: parquet tables, CSV, JSON documents and XLSX workbooks."""
+"""Readers for the raw sheet tables and for exported workbooks."""
