@@ -9,7 +9,6 @@ the summary CSV's lines, or a JSON document's text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnkit import config as cfg
 from churnkit.operators import segments
@@ -28,28 +27,6 @@ def cleaned_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv_typed(spark, path, cfg.CLEANED_DDL)
 
 
-def decimal_gaps_csv(cleaned: DataFrame, path: str) -> None:
-    """Write the cleaned table as CSV with integer columns that hold a null as decimals.
-
-    This is how a dataframe library without nullable integers writes such
-    columns ('42.0'); one aggregate finds which integer columns hold nulls.
-    """
-    nulls = cleaned.agg(*[F.count_if(F.col(c).isNull()).alias(c)
-                          for c in INTEGER_COLUMNS]).first()
-    gaps = {c for c in INTEGER_COLUMNS if nulls[c]}
-    files.write_csv(cleaned.select(*[
-        (F.col(c).cast("double") if c in gaps else F.col(c)).alias(c)
-        for c in cleaned.columns]), path)
-
-
-def cleaned_csv_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a cleaned CSV with decimal integer gaps and missing tokens, inferring types."""
-    path = f"{run_dir(spark, 'cleaned_csv_inferred')}/cleaned"
-    decimal_gaps_csv(cleaned_table(spark, data_dir), path)
-    return files.read_csv_inferred(spark, path, integer_columns=INTEGER_COLUMNS,
-                                   long_columns=("CustomerId",))
-
-
 def write_summary_csv(report: DataFrame, path: str) -> None:
     """Write a segment report as one headed CSV in report order, without sort_pos."""
     cols = [(c, SUMMARY_PLACES.get(c)) for c in segments.SEGMENT_COLUMNS]
