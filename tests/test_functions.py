@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -63,8 +65,8 @@ def test_strip_whitespace_is_unicode_aware(spark):
 
 
 def test_canonical_labels_map_whole_values_only(spark):
-    fn = lambda c: canonical_labels(c, cfg.GEOGRAPHY_ALIASES)
-    out = mapped(spark, ["FRA", " French ", "French", "fra", "Germany ", "France", None], fn)
+    out = mapped(spark, ["FRA", " French ", "French", "fra", "Germany ", "France", None],
+                 partial(canonical_labels, aliases=cfg.GEOGRAPHY_ALIASES))
     assert out == {"FRA": "France", " French ": "France", "French": "France",
                    "fra": "fra", "Germany ": "Germany", "France": "France", None: None}
 
@@ -90,21 +92,21 @@ def test_null_tokens_exact_match_only(spark):
 
 
 def test_age_band_edges(spark):
-    fn = lambda c: right_closed_band(c, cfg.AGE_EDGES, cfg.AGE_LABELS)
+    fn = partial(right_closed_band, edges=cfg.AGE_EDGES, labels=cfg.AGE_LABELS)
     out = mapped(spark, [17, 18, 30, 31, 40, 41, 60, 61, 92, None], fn, "v int")
     assert out == {17: None, 18: "18–30", 30: "18–30", 31: "31–40", 40: "31–40",
                    41: "41–50", 60: "51–60", 61: "60+", 92: "60+", None: None}
 
 
 def test_credit_band_edges(spark):
-    fn = lambda c: right_closed_band(c, cfg.CREDIT_EDGES, cfg.CREDIT_LABELS)
+    fn = partial(right_closed_band, edges=cfg.CREDIT_EDGES, labels=cfg.CREDIT_LABELS)
     out = mapped(spark, [299, 300, 580, 581, 670, 671, 740, 741, 850, 851], fn, "v int")
     assert out == {299: None, 300: "Poor", 580: "Poor", 581: "Fair", 670: "Fair",
                    671: "Good", 740: "Good", 741: "Excellent", 850: "Excellent", 851: None}
 
 
 def test_balance_band_edges(spark):
-    fn = lambda c: right_closed_band(c, cfg.BALANCE_EDGES, cfg.BALANCE_LABELS)
+    fn = partial(right_closed_band, edges=cfg.BALANCE_EDGES, labels=cfg.BALANCE_LABELS)
     out = mapped(spark, [-5.0, -0.01, 0.0, 0.01, 50000.0, 50000.01, 150000.0, 2e6],
                  fn, "v double")
     assert out == {-5.0: None, -0.01: "0", 0.0: "0", 0.01: "0–50K", 50000.0: "0–50K",
