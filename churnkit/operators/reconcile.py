@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import config as cfg
@@ -86,17 +86,21 @@ def key_summary(customers: DataFrame, accounts: DataFrame, key: str = cfg.KEY,
     return c.join(a, F.col("k_c") == F.col("k_a"), "full_outer")
 
 
-def _tenure_disagreements(summary: DataFrame) -> DataFrame:
-    """Per matched key, the distinct (customer, account) tenure pairs that disagree."""
+def _disagreeing_pairs() -> Column:
+    """Over a ``key_summary`` row: the distinct (customer, account) tenure pairs that differ."""
     pairs = F.flatten(F.transform(
         F.col("c_tenures"),
         lambda ct: F.transform(F.col("a_tenures"),
                                lambda at: F.struct(ct["t"].alias("tenure_customer"),
                                                    at["t"].alias("tenure_account")))))
-    bad = F.filter(pairs, lambda p: ~F.coalesce(
+    return F.filter(pairs, lambda p: ~F.coalesce(
         p["tenure_customer"] == p["tenure_account"], F.lit(False)))
+
+
+def _tenure_disagreements(summary: DataFrame) -> DataFrame:
+    """Per matched key, the distinct (customer, account) tenure pairs that disagree."""
     return summary.where(F.col("k_c").isNotNull() & F.col("k_a").isNotNull()).select(
-        F.col("k_c").alias("customer_id"), bad.alias("bad"))
+        F.col("k_c").alias("customer_id"), _disagreeing_pairs().alias("bad"))
 
 
 def key_set_difference(customers: DataFrame, accounts: DataFrame,
@@ -150,9 +154,12 @@ def geography_domain_difference(values: DataFrame, column: str = "Geography",
     unexpected = observed.where(
         F.col("value").isNull() | ~F.array_contains(wanted, F.col("value"))).select(
         "value", F.lit("unexpected").alias("kind"))
-    present = observed.agg(F.collect_set("value").alias("vals"))
-    missing = present.select(F.explode(F.array_except(wanted, F.col("vals"))).alias("value"),
-                             F.lit("missing").alias("kind"))
+    # The expected values are a literal list of a few rows; the observed
+    # distinct values stay distributed and are anti-joined against it.
+    expected_rows = observed.sparkSession.range(1).select(
+        F.explode(wanted).alias("value"))
+    missing = expected_rows.join(observed, "value", "left_anti").select(
+        "value", F.lit("missing").alias("kind"))
     return unexpected.unionByName(missing)
 
 
@@ -179,13 +186,13 @@ def gate_violations(customers: DataFrame, accounts: DataFrame,
     # A null key on a side appears there as a summary row with a null key.
     c_side = F.col("c_rows").isNotNull()
     a_side = F.col("a_rows").isNotNull()
-    ten = _tenure_disagreements(summary).agg(
-        F.coalesce(F.sum(F.size("bad")), F.lit(0)).cast("bigint").alias("g4"))
     keyed = summary.agg(
         F.count_if(F.col("c_rows") > 1).cast("bigint").alias("g1"),
         F.count_if(F.col("a_rows") > 1).cast("bigint").alias("g2"),
         (F.count_if(c_side & F.col("k_a").isNull())
          + F.count_if(a_side & F.col("k_c").isNull())).cast("bigint").alias("g3"),
+        F.coalesce(F.sum(F.when(both, F.size(_disagreeing_pairs()))),
+                   F.lit(0)).cast("bigint").alias("g4"),
         F.coalesce(F.sum(F.when(both, F.col("a_bad") * F.col("c_rows"))),
                    F.lit(0)).cast("bigint").alias("g6"))
     account_keys = accounts.select(F.col(key).alias("CustomerId")).where(
@@ -196,7 +203,7 @@ def gate_violations(customers: DataFrame, accounts: DataFrame,
     g5 = geography_domain_difference(joined_geo).agg(
         F.count(F.lit(1)).cast("bigint").alias("g5"))
     counts = keyed.select(
-        "g1", "g2", "g3", ten.scalar().alias("g4"), g5.scalar().alias("g5"), "g6")
+        "g1", "g2", "g3", "g4", g5.scalar().alias("g5"), "g6")
     stack = F.array(*[
         F.struct(F.lit(gate).alias("gate"), F.lit(name).alias("name"),
                  F.col(f"g{gate}").alias("violations"))
