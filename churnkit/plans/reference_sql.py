@@ -389,3 +389,121 @@ SELECT * FROM ({' UNION ALL '.join(
     f"CAST(count(*) - count({c}) AS BIGINT) AS nulls FROM cleaned"
     for i, c in enumerate(cfg.CLEANED_COLUMNS))}) WHERE nulls > 0
 """
+
+ACCOUNTS_TOKENS_NULLED_SQL = f"""
+SELECT customer_id, {_tok('balance')}, num_of_products, {_tok('has_cr_card')}, tenure,
+       {_tok('is_active_member')}, exited, source_file
+FROM account_info
+"""
+
+EXACT_DUPLICATE_GROUPS_SQL = f"""
+SELECT 'Customer_Info' AS sheet, customer_id, CAST(count(*) AS BIGINT) AS copies,
+       list_sort(list(DISTINCT source_file)) AS source_files
+FROM ({CUSTOMERS_TOKENS_NULLED_SQL})
+GROUP BY customer_id, surname, credit_score, geography, gender, age, tenure, estimated_salary
+HAVING count(*) > 1
+UNION ALL
+SELECT 'Account_Info', customer_id, CAST(count(*) AS BIGINT),
+       list_sort(list(DISTINCT source_file))
+FROM ({ACCOUNTS_TOKENS_NULLED_SQL})
+GROUP BY customer_id, balance, num_of_products, has_cr_card, tenure, is_active_member, exited
+HAVING count(*) > 1
+"""
+
+CLEANED_CUSTOMER_SHEET_SQL = f"""
+SELECT CAST(customer_id AS BIGINT) AS CustomerId, {_strip('surname')} AS Surname,
+       CAST(credit_score AS INTEGER) AS CreditScore,
+       CASE WHEN {_strip('geography')} IN ('FRA', 'French') THEN 'France'
+            ELSE {_strip('geography')} END AS Geography,
+       {_title('gender')} AS Gender, CAST(age AS INTEGER) AS Age,
+       CAST(tenure AS INTEGER) AS Tenure,
+       CASE WHEN {_amount('estimated_salary')} >= 0 THEN {_amount('estimated_salary')} END
+         AS EstimatedSalary
+FROM ({DEDUPLICATED_CUSTOMERS_SQL})
+"""
+
+CLEANED_ACCOUNT_SHEET_SQL = f"""
+WITH flag AS ({CARD_COPY_DECISION_SQL})
+SELECT CAST(customer_id AS BIGINT) AS CustomerId, {_amount('balance')} AS Balance,
+       CAST(num_of_products AS INTEGER) AS NumOfProducts,
+       CASE WHEN (SELECT is_copy FROM flag) THEN NULL
+            ELSE CAST({_yes_no('has_cr_card')} AS INTEGER) END AS HasCrCard,
+       CAST(tenure AS INTEGER) AS Tenure,
+       CAST({_yes_no('is_active_member')} AS INTEGER) AS IsActiveMember,
+       CAST(exited AS INTEGER) AS Exited
+FROM ({DEDUPLICATED_ACCOUNTS_SQL})
+"""
+
+QUARANTINED_CARDS_SQL = f"SELECT CustomerId, HasCrCard FROM ({CLEANED_ACCOUNT_SHEET_SQL})"
+
+# Distinct disagreeing (customer, account) tenure pairs per matched key; with
+# unique keys, one row per disagreeing customer.
+TENURE_DISAGREEMENTS_SQL = f"""
+SELECT DISTINCT CAST(c.customer_id AS BIGINT) AS customer_id,
+       CAST(c.tenure AS INTEGER) AS tenure_customer, CAST(a.tenure AS INTEGER) AS tenure_account
+FROM ({DEDUPLICATED_CUSTOMERS_SQL}) c JOIN ({DEDUPLICATED_ACCOUNTS_SQL}) a
+  ON c.customer_id = a.customer_id
+WHERE NOT coalesce(c.tenure = a.tenure, false)
+"""
+
+
+def _one_dimension_sql(dim: str) -> str:
+    return (f"SELECT segment, segment_value, customer_count, churned_count, churn_rate, "
+            f"pp_difference_from_overall FROM ({_segments_sql((dim,))})")
+
+
+GEOGRAPHY_SUMMARY_SQL = _one_dimension_sql("Geography")
+BALANCE_GROUP_SUMMARY_SQL = _one_dimension_sql("BalanceGroup")
+
+_EXPECTED_COUNTRIES = "[" + ", ".join(f"'{g}'" for g in cfg.EXPECTED_GEOGRAPHY) + "]"
+
+GEOGRAPHY_DOMAIN_SQL = f"""
+WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}),
+     v AS (SELECT coalesce(list(DISTINCT Geography ORDER BY Geography), []) AS vals
+           FROM cleaned WHERE Geography IS NOT NULL)
+SELECT vals AS geography_values, CAST(len(vals) AS INTEGER) AS values_count,
+       list_sort(vals) = list_sort({_EXPECTED_COUNTRIES}) AS expected_match
+FROM v
+"""
+
+GEOGRAPHY_DOMAIN_DIFFERENCE_SQL = f"""
+WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}),
+     v AS (SELECT DISTINCT Geography AS value FROM cleaned WHERE Geography IS NOT NULL),
+     e AS (SELECT unnest({_EXPECTED_COUNTRIES}) AS value)
+SELECT value, 'unexpected' AS kind FROM v WHERE value NOT IN (SELECT value FROM e)
+UNION ALL
+SELECT value, 'missing' FROM e WHERE value NOT IN (SELECT value FROM v)
+"""
+
+_PADDED_TEXT = ("Surname", "Geography", "Gender", "AgeGroup", "BalanceGroup",
+                "CreditCategory", "ActivityStatus", "ProductGroup")
+
+PADDED_LABELS_SQL = f"""
+WITH cleaned AS ({CLEANED_CUSTOMERS_SQL})
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS column, {c} AS value, CAST(count(*) AS BIGINT) AS rows FROM cleaned "
+    f"WHERE regexp_matches({c}, '^{_WS}|{_WS}$') GROUP BY {c}"
+    for c in _PADDED_TEXT)}
+"""
+
+DASHBOARD_PERCENT_LABELS_SQL = f"""
+SELECT DISTINCT churn_rate, rate_label FROM ({DASHBOARD_VIEWS_SQL})
+WHERE churn_rate IS NOT NULL
+"""
+
+
+def grain_sql(expected_rows: int = 10000) -> str:
+    """Row count, distinct keys and repeated keys of the cleaned table against a size."""
+    return f"""
+WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}),
+     s AS (SELECT CAST(count(*) AS BIGINT) AS rows,
+                  CAST(count(DISTINCT CustomerId) AS BIGINT) AS distinct_keys,
+                  CAST((SELECT count(*) FROM (SELECT CustomerId FROM cleaned
+                        WHERE CustomerId IS NOT NULL
+                        GROUP BY CustomerId HAVING count(*) > 1)) AS BIGINT) AS repeated_keys
+           FROM cleaned)
+SELECT rows, distinct_keys, repeated_keys,
+       rows = {expected_rows} AND distinct_keys = {expected_rows} AND repeated_keys = 0
+         AS passed
+FROM s
+"""

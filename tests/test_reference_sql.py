@@ -35,6 +35,11 @@ SHEET_LEVEL = {
     "key_set_difference": (sheets.key_set_difference, sql.UNMATCHED_KEYS_SQL),
     "check_exited_values": (sheets.check_exited_values, sql.UNEXPECTED_OUTCOMES_SQL),
     "card_copy_flag": (sheets.card_copy_flag, sql.CARD_COPY_DECISION_SQL),
+    "exact_duplicate_groups": (sheets.exact_duplicate_groups, sql.EXACT_DUPLICATE_GROUPS_SQL),
+    "customer_sheet_clean": (sheets.customer_sheet_clean, sql.CLEANED_CUSTOMER_SHEET_SQL),
+    "account_sheet_clean": (sheets.account_sheet_clean, sql.CLEANED_ACCOUNT_SHEET_SQL),
+    "quarantine_card_column": (sheets.quarantine_card_column, sql.QUARANTINED_CARDS_SQL),
+    "tenure_reconcile": (sheets.tenure_reconcile, sql.TENURE_DISAGREEMENTS_SQL),
 }
 
 # Queries over the cleaned table.
@@ -66,6 +71,14 @@ CLEANED_LEVEL = {
     "exclusion_notes": (reports.exclusion_notes, sql.EXCLUSION_NOTES_SQL),
     "gender_filter_members": (reports.gender_filter_members, sql.GENDER_FILTER_MEMBERS_SQL),
     "null_profile": (reports.null_profile, sql.NULL_PROFILE_SQL),
+    "geography_summary": (reports.geography_summary, sql.GEOGRAPHY_SUMMARY_SQL),
+    "balance_group_summary": (reports.balance_group_summary, sql.BALANCE_GROUP_SUMMARY_SQL),
+    "geography_domain": (reports.geography_domain, sql.GEOGRAPHY_DOMAIN_SQL),
+    "check_geography_domain": (reports.check_geography_domain,
+                               sql.GEOGRAPHY_DOMAIN_DIFFERENCE_SQL),
+    "check_no_padding": (reports.check_no_padding, sql.PADDED_LABELS_SQL),
+    "percent_labels": (reports.percent_labels, sql.DASHBOARD_PERCENT_LABELS_SQL),
+    "check_grain": (reports.check_grain, sql.grain_sql()),
 }
 
 
@@ -79,6 +92,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def normal(value):
+    if isinstance(value, (list, tuple)):
+        return tuple(normal(v) for v in value)
     if isinstance(value, float):
         return "nan" if math.isnan(value) else round(value, 9)
     return value
