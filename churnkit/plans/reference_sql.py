@@ -507,3 +507,87 @@ SELECT rows, distinct_keys, repeated_keys,
          AS passed
 FROM s
 """
+
+
+def _rate_text(x: str) -> str:
+    return f"(CASE WHEN ({x}) IS NOT NULL THEN printf('%.4f', {_round(x, 4)}) END)"
+
+
+def null_counts_sql(surname_nulls: int = 3, age_nulls: int = 3, salary_nulls: int = 3) -> str:
+    """Intended null counts of the cleaned table against expected figures."""
+    rows = [("surname_nulls", "count(*) - count(Surname)", surname_nulls),
+            ("age_nulls", "count(*) - count(Age)", age_nulls),
+            ("salary_nulls", "count(*) - count(EstimatedSalary)", salary_nulls),
+            ("card_all_null", "count(HasCrCard)", 0)]
+    body = " UNION ALL ".join(
+        f"SELECT '{name}' AS \"check\", CAST({expr} AS VARCHAR) AS observed, "
+        f"'{want}' AS expected FROM cleaned" for name, expr, want in rows)
+    return (f"WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}), checks AS ({body})\n"
+            f"SELECT \"check\", observed, expected, observed = expected AS passed FROM checks")
+
+
+def metrics_sql(churned: int = 2037, overall: str = "0.2037",
+                groups=(("Geography", "Germany", "0.3244"),
+                        ("ActivityStatus", "Inactive", "0.2685"),
+                        ("ActivityStatus", "Active", "0.1427"))) -> str:
+    """Churn total, overall rate and named group rates against expected text."""
+    rows = [("churned", "CAST(coalesce(sum(Exited), 0) AS VARCHAR)", str(churned)),
+            ("overall_rate", _rate_text("avg(Exited)"), overall)]
+    rows += [(f"{d}={v}", _rate_text(f"avg(CASE WHEN {d} = '{v}' THEN Exited END)"), r)
+             for d, v, r in groups]
+    body = " UNION ALL ".join(
+        f"SELECT '{name}' AS \"check\", {expr} AS observed, '{want}' AS expected FROM cleaned"
+        for name, expr, want in rows)
+    return (f"WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}), checks AS ({body})\n"
+            f"SELECT \"check\", observed, expected, coalesce(observed = expected, false) AS passed "
+            f"FROM checks")
+
+
+def _value_set_text(c: str) -> str:
+    listed = f"array_to_string(list_sort(list(DISTINCT CAST({c} AS VARCHAR))), ',')"
+    return (f"(CASE WHEN count(*) > count({c}) THEN "
+            f"concat_ws(',', nullif({listed}, ''), 'null') ELSE {listed} END)")
+
+
+CATEGORY_SETS_SQL = f"""
+WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}),
+     checks AS ({' UNION ALL '.join(
+    f"SELECT '{c}' AS \"check\", {_value_set_text(c)} AS observed, '{e}' AS expected FROM cleaned"
+    for c, e in (("Geography", "France,Germany,Spain"), ("Gender", "Female,Male"),
+                 ("Exited", "0,1"), ("IsActiveMember", "0,1"),
+                 ("ProductGroup", "1,2,Three+")))})
+SELECT "check", observed, expected, observed = expected AS passed FROM checks
+"""
+
+CLEANING_GATES_SQL = f"""
+WITH c AS ({DEDUPLICATED_CUSTOMERS_SQL}),
+     a AS ({DEDUPLICATED_ACCOUNTS_SQL}),
+     cc AS ({CLEANED_CUSTOMER_SHEET_SQL}),
+     geo AS (SELECT DISTINCT Geography AS value FROM cc
+             WHERE Geography IS NOT NULL
+               AND CustomerId IN (SELECT customer_id FROM a WHERE customer_id IS NOT NULL)),
+     e AS (SELECT unnest({_EXPECTED_COUNTRIES}) AS value),
+     g AS (
+  SELECT 1 AS gate, 'customer_unique_key' AS name,
+         (SELECT count(*) FROM (SELECT customer_id FROM c GROUP BY customer_id
+                                HAVING count(*) > 1)) AS violations
+  UNION ALL
+  SELECT 2, 'account_unique_key',
+         (SELECT count(*) FROM (SELECT customer_id FROM a GROUP BY customer_id
+                                HAVING count(*) > 1))
+  UNION ALL
+  SELECT 3, 'key_sets_equal', (SELECT count(*) FROM ({UNMATCHED_KEYS_SQL}))
+  UNION ALL
+  SELECT 4, 'tenure_agrees', (SELECT count(*) FROM ({TENURE_DISAGREEMENTS_SQL}))
+  UNION ALL
+  SELECT 5, 'geography_domain',
+         (SELECT count(*) FROM geo WHERE value NOT IN (SELECT value FROM e))
+         + (SELECT count(*) FROM e WHERE value NOT IN (SELECT value FROM geo))
+  UNION ALL
+  SELECT 6, 'exited_binary',
+         (SELECT count(*) FROM c JOIN a ON c.customer_id = a.customer_id
+          WHERE a.exited IS NOT NULL AND a.exited NOT IN (0, 1)))
+SELECT CAST(gate AS INTEGER) AS gate, name, CAST(violations AS BIGINT) AS violations,
+       violations = 0 AS passed
+FROM g
+"""

@@ -40,6 +40,7 @@ SHEET_LEVEL = {
     "account_sheet_clean": (sheets.account_sheet_clean, sql.CLEANED_ACCOUNT_SHEET_SQL),
     "quarantine_card_column": (sheets.quarantine_card_column, sql.QUARANTINED_CARDS_SQL),
     "tenure_reconcile": (sheets.tenure_reconcile, sql.TENURE_DISAGREEMENTS_SQL),
+    "cleaning_gates": (sheets.cleaning_gates, sql.CLEANING_GATES_SQL),
 }
 
 # Queries over the cleaned table.
@@ -79,6 +80,9 @@ CLEANED_LEVEL = {
     "check_no_padding": (reports.check_no_padding, sql.PADDED_LABELS_SQL),
     "percent_labels": (reports.percent_labels, sql.DASHBOARD_PERCENT_LABELS_SQL),
     "check_grain": (reports.check_grain, sql.grain_sql()),
+    "check_null_counts": (reports.check_null_counts, sql.null_counts_sql()),
+    "check_metrics": (reports.check_metrics, sql.metrics_sql()),
+    "check_category_sets": (reports.check_category_sets, sql.CATEGORY_SETS_SQL),
 }
 
 
