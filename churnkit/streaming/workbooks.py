@@ -11,14 +11,18 @@ keeps the cleaned customer table current with a Structured Streaming query:
   file whose modification time is older than files already seen is still
   taken (the default age limit of a week would silently drop it).
 * Sink: ``foreachBatch``. Each batch's workbooks are parsed on executors
-  (``workbook_rows``) and staged as parquet under ``raw/batch_id=N`` with a
-  dynamic partition overwrite, so a replayed batch replaces its own rows
-  instead of adding them twice. The batch then runs the gated cleaning job
-  over every row staged so far; exact repeats across files collapse there.
-  When the gates pass, the cleaned table is written to a new version folder
-  and the ``current`` pointer is moved to it. When a gate fails the handler
-  raises, the stream stops with the error, and ``current`` keeps pointing at
-  the last table that passed.
+  (``workbook_rows``) and staged as parquet under ``raw/batch_id=N``. The
+  deduplicated sheets are kept as append-only state under
+  ``dedup/<sheet>/batch_id=N``: a batch adds only the rows that no earlier
+  batch holds, found by an anti-join against the earlier rows of the keys the
+  batch touches, so exact repeats across files count once and raw history is
+  never deduplicated again. Every write is a dynamic partition overwrite of
+  the batch's own partition, so a replayed batch replaces its rows instead of
+  adding them twice. The gates then run over the whole deduplicated state
+  (all data seen so far). When they pass, the cleaned table is written to a
+  new version folder and the ``current`` pointer is moved to it. When a gate
+  fails the handler raises, the stream stops with the error, and ``current``
+  keeps pointing at the last table that passed.
 
 Readers call ``published_table``; it always sees a complete version.
 """
@@ -26,11 +30,18 @@ Readers call ``published_table``; it always sees a complete version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit import config as cfg
-from churnkit.plans.cleaning_job import run_cleaning
+from churnkit.operators.reconcile import enforce_gates
+from churnkit.plans.cleaning_job import (
+    cleaned_from_dedup,
+    gates_from_dedup,
+    prepared_accounts,
+    prepared_customers,
+)
 from churnkit.sources.workbook import as_raw_sheet, sheet_table, workbook_rows
 
 # The fixed row layout of Spark's binaryFile source.
@@ -65,6 +76,34 @@ class PublishCleanedWorkbooks:
     def version_path(self, batch_id: int) -> str:
         return f"{self.output_dir}/versions/batch_id={batch_id}"
 
+    def dedup_path(self, sheet: str) -> str:
+        return f"{self.output_dir}/dedup/{sheet}"
+
+    def _state(self, spark: SparkSession, sheet: str, before: int) -> DataFrame | None:
+        """Deduplicated rows of ``sheet`` from batches before ``before``, if any."""
+        try:
+            state = spark.read.parquet(self.dedup_path(sheet))
+        except AnalysisException:
+            return None
+        return state.where(F.col("batch_id") < before).drop("batch_id")
+
+    def _extend_state(self, spark: SparkSession, raw: DataFrame, sheet: str,
+                      batch_id: int) -> None:
+        layout = cfg.CUSTOMER_LAYOUT if sheet == cfg.CUSTOMER_SHEET else cfg.ACCOUNT_LAYOUT
+        prepare = prepared_customers if sheet == cfg.CUSTOMER_SHEET else prepared_accounts
+        fresh = prepare(as_raw_sheet(sheet_table(raw, sheet), sheet))
+        state = self._state(spark, sheet, batch_id)
+        if state is not None:
+            keys = fresh.select(F.col(cfg.KEY).alias("_k")).distinct()
+            touched = state.join(keys, state[cfg.KEY].eqNullSafe(keys["_k"]), "left_semi")
+            same = [fresh[c].eqNullSafe(touched[c]) for c in layout.data_columns]
+            fresh = fresh.join(touched, same, "left_anti")
+        (fresh.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id")
+         .parquet(self.dedup_path(sheet)))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         (workbook_rows(batch.select("path", "content"))
@@ -73,13 +112,15 @@ class PublishCleanedWorkbooks:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id")
          .parquet(self.raw_path))
-        seen = spark.read.parquet(self.raw_path).where(F.col("batch_id") <= batch_id)
+        raw = spark.read.parquet(self.raw_path).where(F.col("batch_id") == batch_id)
+        for sheet in (cfg.CUSTOMER_SHEET, cfg.ACCOUNT_SHEET):
+            self._extend_state(spark, raw, sheet, batch_id)
+        customers = self._state(spark, cfg.CUSTOMER_SHEET, batch_id + 1)
+        accounts = self._state(spark, cfg.ACCOUNT_SHEET, batch_id + 1)
+        enforce_gates(gates_from_dedup(customers, accounts))
         version = self.version_path(batch_id)
-        run_cleaning(
-            spark,
-            as_raw_sheet(sheet_table(seen, cfg.CUSTOMER_SHEET), cfg.CUSTOMER_SHEET),
-            as_raw_sheet(sheet_table(seen, cfg.ACCOUNT_SHEET), cfg.ACCOUNT_SHEET),
-            f"{version}/cleaned", source=self.raw_path, staging=f"{version}/staging")
+        cleaned_from_dedup(customers, accounts).write.mode("overwrite").parquet(
+            f"{version}/cleaned")
         spark.createDataFrame([(f"{version}/cleaned",)], "value string").coalesce(1) \
             .write.mode("overwrite").text(f"{self.output_dir}/current")
 

@@ -83,7 +83,8 @@ def test_stream_takes_late_files_once_and_resumes(spark, scratch):
     a = workbook(customers_of(range(1, 6)), accounts_of(range(1, 6)))
     # b repeats a row of a: exact repeats across files count once.
     b = workbook(customers_of([6, 7, 1]), accounts_of([6, 7, 1]))
-    c = workbook(customers_of(range(8, 11)), accounts_of(range(8, 11)))
+    # c repeats a row of a as well, across micro-batches.
+    c = workbook(customers_of([8, 9, 10, 1]), accounts_of([8, 9, 10, 1]))
     land(landing, "east/a.xlsx", a, 1_700_000_000)
     land(landing, "west/b.xlsx", b, 1_700_000_000 + 30 * day)
     run_available(spark, landing, output, checkpoint)
