@@ -591,3 +591,49 @@ SELECT CAST(gate AS INTEGER) AS gate, name, CAST(violations AS BIGINT) AS violat
        violations = 0 AS passed
 FROM g
 """
+
+
+def quality_sql(rows: int = 10000, surname_nulls: int = 3, age_nulls: int = 3,
+                salary_nulls: int = 3, churned: int = 2037, overall: str = "0.2037",
+                germany: str = "0.3244", inactive: str = "0.2685", active: str = "0.1427",
+                age_group_filled: int = 9997) -> str:
+    """The nineteen quality assertions over the cleaned table, one row each."""
+    def flag(cond: str) -> str:
+        return f"(CASE WHEN {cond} THEN 'true' ELSE 'false' END)"
+
+    def rate(dim: str, value: str) -> str:
+        return _rate_text(f"avg(CASE WHEN {dim} = '{value}' THEN Exited END)")
+
+    repeated = ("(SELECT count(*) FROM (SELECT CustomerId FROM cleaned "
+                "GROUP BY CustomerId HAVING count(*) > 1))")
+    checks = [
+        ("rows", "CAST(count(*) AS VARCHAR)", str(rows)),
+        ("distinct_keys", "CAST(count(DISTINCT CustomerId) AS VARCHAR)", str(rows)),
+        ("no_repeated_keys", flag(f"{repeated} = 0"), "true"),
+        ("geography_set", _value_set_text("Geography"), "France,Germany,Spain"),
+        ("gender_set", _value_set_text("Gender"), "Female,Male"),
+        ("exited_set", _value_set_text("Exited"), "0,1"),
+        ("active_set", _value_set_text("IsActiveMember"), "0,1"),
+        ("surname_nulls", "CAST(count(*) - count(Surname) AS VARCHAR)", str(surname_nulls)),
+        ("age_nulls", "CAST(count(*) - count(Age) AS VARCHAR)", str(age_nulls)),
+        ("salary_nulls", "CAST(count(*) - count(EstimatedSalary) AS VARCHAR)",
+         str(salary_nulls)),
+        ("card_all_null", flag("count(HasCrCard) = 0"), "true"),
+        ("churned", "CAST(coalesce(sum(Exited), 0) AS VARCHAR)", str(churned)),
+        ("overall_rate", _rate_text("avg(Exited)"), overall),
+        ("germany_rate", rate("Geography", "Germany"), germany),
+        ("inactive_rate", rate("ActivityStatus", "Inactive"), inactive),
+        ("active_rate", rate("ActivityStatus", "Active"), active),
+        ("age_group_filled", "CAST(count(AgeGroup) AS VARCHAR)", str(age_group_filled)),
+        ("product_group_set", _value_set_text("ProductGroup"), "1,2,Three+"),
+        ("product_group_unpadded",
+         flag(f"count(*) FILTER (WHERE regexp_matches(ProductGroup, '^{_WS}|{_WS}$')) = 0"),
+         "true"),
+    ]
+    body = " UNION ALL ".join(
+        f"SELECT '{name}' AS \"check\", {expr} AS observed, '{want}' AS expected, "
+        f"{i} AS pos FROM {'(SELECT 1)' if name == 'no_repeated_keys' else 'cleaned'}"
+        for i, (name, expr, want) in enumerate(checks))
+    return (f"WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}), checks AS ({body})\n"
+            f"SELECT \"check\", observed, coalesce(observed = expected, false) AS passed "
+            f"FROM checks ORDER BY pos")

@@ -83,6 +83,7 @@ CLEANED_LEVEL = {
     "check_null_counts": (reports.check_null_counts, sql.null_counts_sql()),
     "check_metrics": (reports.check_metrics, sql.metrics_sql()),
     "check_category_sets": (reports.check_category_sets, sql.CATEGORY_SETS_SQL),
+    "quality_report": (reports.quality_report, sql.quality_sql()),
 }
 
 
