@@ -637,3 +637,36 @@ def quality_sql(rows: int = 10000, surname_nulls: int = 3, age_nulls: int = 3,
     return (f"WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}), checks AS ({body})\n"
             f"SELECT \"check\", observed, coalesce(observed = expected, false) AS passed "
             f"FROM checks ORDER BY pos")
+
+
+def _csv_field(x: str) -> str:
+    text = f"CAST({x} AS VARCHAR)"
+    return (f"coalesce(CASE WHEN regexp_matches({text}, '[,\"\\n\\r]') "
+            f"THEN '\"' || replace({text}, '\"', '\"\"') || '\"' ELSE {text} END, '')")
+
+
+_SUMMARY_COLUMNS = ("segment", "segment_value", "customer_count", "churned_count",
+                    "churn_rate", "pp_difference_from_overall")
+
+SUMMARY_CSV_LINES_SQL = f"""
+WITH r AS ({SEGMENT_REPORT_SQL})
+SELECT 1 AS line_no, '{",".join(_SUMMARY_COLUMNS)}' AS line
+UNION ALL
+SELECT CAST(sort_pos + 1 AS INTEGER),
+       {" || ',' || ".join(_csv_field(c) for c in _SUMMARY_COLUMNS)}
+FROM r
+"""
+
+KPI_DOCUMENT_SQL = f"""
+WITH k AS ({CHURN_KPIS_SQL})
+SELECT '{{' || chr(10)
+       || '  "customers": ' || customers || ',' || chr(10)
+       || '  "churned_customers": ' || churned_customers || ',' || chr(10)
+       || '  "overall_churn_rate": ' || coalesce(CAST(overall_churn_rate AS VARCHAR), 'null')
+       || ',' || chr(10)
+       || '  "age_available_customers": ' || age_available_customers || ',' || chr(10)
+       || '  "has_credit_card_included": '
+       || CASE WHEN has_credit_card_included THEN 'true' ELSE 'false' END || chr(10)
+       || '}}' AS document
+FROM k
+"""

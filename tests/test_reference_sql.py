@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from churnkit.plans import reference_sql as sql
-from churnkit.plans import reports, sheets
+from churnkit.plans import exports, reports, sheets
 
 # Steps before the cleaning gates: they must match on any input.
 SHEET_LEVEL = {
@@ -84,6 +84,9 @@ CLEANED_LEVEL = {
     "check_metrics": (reports.check_metrics, sql.metrics_sql()),
     "check_category_sets": (reports.check_category_sets, sql.CATEGORY_SETS_SQL),
     "quality_report": (reports.quality_report, sql.quality_sql()),
+    "cleaned_csv_roundtrip": (exports.cleaned_csv_roundtrip, sql.CLEANED_CUSTOMERS_SQL),
+    "summary_csv_export": (exports.summary_csv_export, sql.SUMMARY_CSV_LINES_SQL),
+    "kpi_json_export": (exports.kpi_json_export, sql.KPI_DOCUMENT_SQL),
 }
 
 
