@@ -15,6 +15,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from churnkit import config as cfg
 from churnkit.functions.text import null_tokens
@@ -118,10 +119,18 @@ def json_document(record: dict) -> str:
 
 def single_record(df: DataFrame) -> dict:
     """The one row of a one-row report as a plain dict (maps kept in entry order)."""
-    rows = df.take(2)
+    # Maps are collected as their entry arrays: a map converted straight to
+    # Python passes through a hash map and loses its entry order.
+    maps = {f.name for f in df.schema.fields if isinstance(f.dataType, MapType)}
+    rows = df.select(*[F.map_entries(F.col(c)).alias(c) if c in maps else F.col(c)
+                       for c in df.columns]).take(2)
     if len(rows) != 1:
         raise ValueError(f"expected one report row, found {len(rows)}")
-    return rows[0].asDict(recursive=True)
+    record = rows[0].asDict(recursive=True)
+    for c in maps:
+        if record[c] is not None:
+            record[c] = {e["key"]: e["value"] for e in record[c]}
+    return record
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:

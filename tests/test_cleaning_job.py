@@ -71,3 +71,26 @@ def test_each_gate_rejects_and_writes_nothing(spark, scratch, gate, customers, a
         run(spark, scratch, customers, accounts)
     assert err.value.gate == gate
     assert not os.path.exists(f"{scratch.removeprefix('file:')}/cleaned")
+
+
+def test_audit_document_keeps_key_and_entry_order(spark, scratch):
+    import json
+
+    from churnkit.sinks.files import read_document
+
+    c, a = sheets(spark)
+    run_cleaning(spark, c, a, f"{scratch}/cleaned", source="test",
+                 staging=f"{scratch}/staging", audit_path=f"{scratch}/audit.json")
+    text = read_document(spark, f"{scratch}/audit.json").first()[0]
+    doc = json.loads(text)
+    assert list(doc) == ["source", "raw_rows", "exact_duplicates_removed", "processed_rows",
+                         "unique_customer_ids", "tenure_mismatches", "missing_values",
+                         "geography_values", "has_credit_card", "analysis_exclusions"]
+    assert list(doc["raw_rows"]) == [cfg.CUSTOMER_SHEET, cfg.ACCOUNT_SHEET]
+    assert doc["exact_duplicates_removed"] == {cfg.CUSTOMER_SHEET: 1, cfg.ACCOUNT_SHEET: 1}
+    nulls = list(doc["missing_values"])
+    assert nulls == [col for col in cfg.CLEANED_COLUMNS if col in nulls]
+    assert doc["missing_values"]["HasCrCard"] == 4
+    assert doc["geography_values"] == ["France", "Germany", "Spain"]
+    assert doc["analysis_exclusions"]["AgeGroup"] == "1 records lack age."
+    assert text.startswith("{\n  \"source\": \"test\",") and not text.endswith("\n")
