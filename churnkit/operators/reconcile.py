@@ -172,14 +172,18 @@ def exited_violations(accounts: DataFrame, column: str = "exited",
 
 
 def gate_violations(customers: DataFrame, accounts: DataFrame,
-                    cleaned_customers: DataFrame, key: str = cfg.KEY) -> DataFrame:
+                    cleaned_customers: DataFrame, key: str = cfg.KEY,
+                    count_missing_countries: bool = True) -> DataFrame:
     """The six gates with their violation counts, all evaluated, as six rows.
 
     ``customers``/``accounts`` are the deduplicated raw sheets;
     ``cleaned_customers`` is the cleaned customer sheet (``CustomerId``,
     ``Geography``). Gates 5 and 6 are counted as the joined table would show
     them: geography of customers whose key has an account, and outcomes
-    weighted by the number of customer rows they would join.
+    weighted by the number of customer rows they would join. With
+    ``count_missing_countries=False`` gate 5 counts only unexpected countries,
+    for checking new rows against a table already known to hold every
+    expected country.
     """
     summary = key_summary(customers, accounts, key)
     both = F.col("k_c").isNotNull() & F.col("k_a").isNotNull()
@@ -200,8 +204,10 @@ def gate_violations(customers: DataFrame, accounts: DataFrame,
     joined_geo = (cleaned_customers.select("CustomerId", "Geography")
                   .where(F.col("Geography").isNotNull())
                   .join(account_keys, "CustomerId", "left_semi"))
-    g5 = geography_domain_difference(joined_geo).agg(
-        F.count(F.lit(1)).cast("bigint").alias("g5"))
+    domain = geography_domain_difference(joined_geo)
+    if not count_missing_countries:
+        domain = domain.where(F.col("kind") == "unexpected")
+    g5 = domain.agg(F.count(F.lit(1)).cast("bigint").alias("g5"))
     counts = keyed.select(
         "g1", "g2", "g3", "g4", g5.scalar().alias("g5"), "g6")
     stack = F.array(*[

@@ -10,38 +10,48 @@ keeps the cleaned customer table current with a Structured Streaming query:
   repeats a file. ``maxFileAge`` is set far beyond any export's life, so a
   file whose modification time is older than files already seen is still
   taken (the default age limit of a week would silently drop it).
-* Sink: ``foreachBatch``. Each batch's workbooks are parsed on executors
-  (``workbook_rows``) and staged as parquet under ``raw/batch_id=N``. The
-  deduplicated sheets are kept as append-only state under
-  ``dedup/<sheet>/batch_id=N``: a batch adds only the rows that no earlier
-  batch holds, found by an anti-join against the earlier rows of the keys the
-  batch touches, so exact repeats across files count once and raw history is
-  never deduplicated again. Every write is a dynamic partition overwrite of
-  the batch's own partition, so a replayed batch replaces its rows instead of
-  adding them twice. The gates then run over the whole deduplicated state
-  (all data seen so far). When they pass, the cleaned table is written to a
-  new version folder and the ``current`` pointer is moved to it. When a gate
-  fails the handler raises, the stream stops with the error, and ``current``
-  keeps pointing at the last table that passed.
-
-Readers call ``published_table``; it always sees a complete version.
+* Sink: ``foreachBatch``, incremental. Each batch's workbooks are parsed on
+  executors (``workbook_rows``) and staged under ``raw/batch_id=N``. The
+  deduplicated sheets are append-only state under ``dedup/<sheet>/batch_id=N``:
+  a batch adds only rows no earlier batch holds, found by an anti-join
+  against the earlier rows of the keys it touches, so exact repeats across
+  files count once.
+* Gates over all data seen so far, evaluated on the touched keys only. A batch
+  runs only after every earlier batch passed, so keys the batch does not touch
+  still pass gates 1 to 4 and 6, and every expected country is already
+  present, which leaves gate 5 with the unexpected countries of the new rows.
+  The first batch is checked in full.
+* Publishing, also incremental. When the gates pass, every new row belongs to
+  a key that is new on both sheets: an earlier key would now repeat, or would
+  already have failed the key-set gate. The batch's cleaned rows are therefore
+  the join of its own new rows; they go to ``cleaned/batch_id=N`` with the
+  parsed card flag, next to the batch's count of rows whose card flag differs
+  from the activity flag. ``published_table`` reads the batches up to the
+  ``current`` pointer and quarantines the card column when the summed count is
+  zero, which is the table-wide copy decision of the batch job.
+
+Every write is a dynamic overwrite of the batch's own partition, so a
+replayed batch replaces its rows instead of adding them twice. When a gate
+fails the handler raises, the stream stops with the error, and ``current``
+keeps pointing at the last batch that passed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit import config as cfg
-from churnkit.operators.reconcile import enforce_gates
-from churnkit.plans.cleaning_job import (
-    cleaned_from_dedup,
-    gates_from_dedup,
-    prepared_accounts,
-    prepared_customers,
+from churnkit.operators.cleaning import (
+    card_copy_flag,
+    clean_customer_sheet,
+    join_sheets,
+    parse_account_sheet,
 )
+from churnkit.operators.reconcile import enforce_gates, gate_violations
+from churnkit.plans.cleaning_job import prepared_accounts, prepared_customers
 from churnkit.sources.workbook import as_raw_sheet, sheet_table, workbook_rows
 
 # The fixed row layout of Spark's binaryFile source.
@@ -63,8 +73,35 @@ def workbook_file_stream(spark: SparkSession, landing_dir: str, *,
     return reader.load(landing_dir)
 
 
+def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write ``df`` as partition ``batch_id`` of ``path``, replacing only that partition."""
+    (df.withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id")
+     .parquet(path))
+
+
+def _batches(spark: SparkSession, path: str, until: int,
+             since: int | None = None) -> DataFrame | None:
+    """Partitions ``since <= batch_id <= until`` of ``path`` (batch_id dropped), if any."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    cond = F.col("batch_id") <= until
+    if since is not None:
+        cond = cond & (F.col("batch_id") >= since)
+    return df.where(cond).drop("batch_id")
+
+
+def _touching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose key (nulls equal) is among ``keys`` (column ``_k``)."""
+    return rows.join(keys, rows[cfg.KEY].eqNullSafe(keys["_k"]), "left_semi")
+
+
 class PublishCleanedWorkbooks:
-    """``foreachBatch`` handler: stage a batch's rows, re-clean, publish."""
+    """``foreachBatch`` handler: stage, deduplicate, gate and publish one batch."""
 
     def __init__(self, output_dir: str):
         self.output_dir = output_dir.rstrip("/")
@@ -73,56 +110,55 @@ class PublishCleanedWorkbooks:
     def raw_path(self) -> str:
         return f"{self.output_dir}/raw"
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.output_dir}/versions/batch_id={batch_id}"
+    @property
+    def cleaned_path(self) -> str:
+        return f"{self.output_dir}/cleaned"
+
+    @property
+    def card_path(self) -> str:
+        return f"{self.output_dir}/card_differences"
 
     def dedup_path(self, sheet: str) -> str:
         return f"{self.output_dir}/dedup/{sheet}"
 
-    def _state(self, spark: SparkSession, sheet: str, before: int) -> DataFrame | None:
-        """Deduplicated rows of ``sheet`` from batches before ``before``, if any."""
-        try:
-            state = spark.read.parquet(self.dedup_path(sheet))
-        except AnalysisException:
-            return None
-        return state.where(F.col("batch_id") < before).drop("batch_id")
-
-    def _extend_state(self, spark: SparkSession, raw: DataFrame, sheet: str,
-                      batch_id: int) -> None:
+    def _extend_state(self, raw: DataFrame, sheet: str, batch_id: int,
+                      earlier: DataFrame | None) -> None:
         layout = cfg.CUSTOMER_LAYOUT if sheet == cfg.CUSTOMER_SHEET else cfg.ACCOUNT_LAYOUT
         prepare = prepared_customers if sheet == cfg.CUSTOMER_SHEET else prepared_accounts
         fresh = prepare(as_raw_sheet(sheet_table(raw, sheet), sheet))
-        state = self._state(spark, sheet, batch_id)
-        if state is not None:
-            keys = fresh.select(F.col(cfg.KEY).alias("_k")).distinct()
-            touched = state.join(keys, state[cfg.KEY].eqNullSafe(keys["_k"]), "left_semi")
+        if earlier is not None:
+            touched = _touching(earlier, fresh.select(F.col(cfg.KEY).alias("_k")).distinct())
             same = [fresh[c].eqNullSafe(touched[c]) for c in layout.data_columns]
             fresh = fresh.join(touched, same, "left_anti")
-        (fresh.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id")
-         .parquet(self.dedup_path(sheet)))
+        _write_batch(fresh, batch_id, self.dedup_path(sheet))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (workbook_rows(batch.select("path", "content"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id")
-         .parquet(self.raw_path))
-        raw = spark.read.parquet(self.raw_path).where(F.col("batch_id") == batch_id)
-        for sheet in (cfg.CUSTOMER_SHEET, cfg.ACCOUNT_SHEET):
-            self._extend_state(spark, raw, sheet, batch_id)
-        customers = self._state(spark, cfg.CUSTOMER_SHEET, batch_id + 1)
-        accounts = self._state(spark, cfg.ACCOUNT_SHEET, batch_id + 1)
-        enforce_gates(gates_from_dedup(customers, accounts))
-        version = self.version_path(batch_id)
-        cleaned_from_dedup(customers, accounts).write.mode("overwrite").parquet(
-            f"{version}/cleaned")
-        spark.createDataFrame([(f"{version}/cleaned",)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{self.output_dir}/current")
+        _write_batch(workbook_rows(batch.select("path", "content")), batch_id, self.raw_path)
+        raw = _batches(spark, self.raw_path, batch_id, since=batch_id)
+        sheets = (cfg.CUSTOMER_SHEET, cfg.ACCOUNT_SHEET)
+        earlier = {s: _batches(spark, self.dedup_path(s), batch_id - 1) for s in sheets}
+        for s in sheets:
+            self._extend_state(raw, s, batch_id, earlier[s])
+        new = {s: _batches(spark, self.dedup_path(s), batch_id, since=batch_id) for s in sheets}
+        customers, accounts = new[cfg.CUSTOMER_SHEET], new[cfg.ACCOUNT_SHEET]
+        # Batch 0, replayed or not, has no earlier batch that passed the gates.
+        first = batch_id == 0 or any(earlier[s] is None for s in sheets)
+        if not first:
+            keys = (customers.select(F.col(cfg.KEY).alias("_k"))
+                    .unionByName(accounts.select(F.col(cfg.KEY).alias("_k"))).distinct())
+            customers = customers.unionByName(_touching(earlier[cfg.CUSTOMER_SHEET], keys))
+            accounts = accounts.unionByName(_touching(earlier[cfg.ACCOUNT_SHEET], keys))
+        enforce_gates(gate_violations(customers, accounts, clean_customer_sheet(customers),
+                                      count_missing_countries=first))
+        fresh_c, fresh_a = new[cfg.CUSTOMER_SHEET], new[cfg.ACCOUNT_SHEET]
+        parsed = parse_account_sheet(fresh_a)
+        _write_batch(join_sheets(clean_customer_sheet(fresh_c), parsed), batch_id,
+                     self.cleaned_path)
+        _write_batch(card_copy_flag(parsed).select("differing_rows"), batch_id,
+                     self.card_path)
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1) \
+            .write.mode("overwrite").json(f"{self.output_dir}/current")
 
 
 def start_workbook_cleaning(files: DataFrame, output_dir: str, checkpoint_location: str, *,
@@ -145,8 +181,13 @@ def start_workbook_cleaning(files: DataFrame, output_dir: str, checkpoint_locati
 
 
 def published_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The cleaned table of the last batch that passed the gates."""
-    current = spark.read.text(f"{output_dir.rstrip('/')}/current").first()
+    """The cleaned table as of the last batch that passed the gates."""
+    out = PublishCleanedWorkbooks(output_dir)
+    current = spark.read.json(f"{out.output_dir}/current").first()
     if current is None:
         raise FileNotFoundError(f"nothing published under {output_dir}")
-    return spark.read.parquet(current.value)
+    cleaned = _batches(spark, out.cleaned_path, current.batch_id)
+    differing = _batches(spark, out.card_path, current.batch_id).agg(
+        F.coalesce(F.sum("differing_rows"), F.lit(0)).alias("n"))
+    is_copy = differing.select(F.col("n") == 0).scalar()
+    return cleaned.withColumn("HasCrCard", F.when(~is_copy, F.col("HasCrCard")).cast("int"))

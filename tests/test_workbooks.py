@@ -115,3 +115,42 @@ def test_stream_stops_on_gate_failure_and_keeps_last_table(spark, scratch):
     with pytest.raises(Exception, match="customer_unique_key"):
         run_available(spark, landing, output, checkpoint)
     assert {r.CustomerId for r in published_table(spark, output).collect()} == {1, 2, 3}
+
+
+def stream_dirs(scratch):
+    root = scratch.removeprefix("file:")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    return landing, f"{root}/out", f"{root}/checkpoint"
+
+
+def test_card_decision_covers_every_batch(spark, scratch):
+    landing, output, checkpoint = stream_dirs(scratch)
+    land(landing, "a.xlsx", workbook(customers_of([1, 2, 3]), accounts_of([1, 2, 3])),
+         1_700_000_000)
+    run_available(spark, landing, output, checkpoint)
+    assert {r.HasCrCard for r in published_table(spark, output).collect()} == {None}
+    # Customer 4's card flag differs from its activity flag, so the card column is kept
+    # for everyone, customers of the first batch included.
+    accounts = [(4, "10", 1, "Yes", 4, "no", 0)]
+    land(landing, "b.xlsx", workbook(customers_of([4]), accounts), 1_700_000_100)
+    run_available(spark, landing, output, checkpoint)
+    cards = {r.CustomerId: r.HasCrCard for r in published_table(spark, output).collect()}
+    assert cards == {1: 1, 2: 0, 3: 1, 4: 1}
+
+
+@pytest.mark.parametrize("customers,accounts,gate", [
+    (customers_of([4]), [], "key_sets_equal"),
+    ([(4, "X", 600, "Italy", "Male", 30, 4, "1")], accounts_of([4]), "geography_domain"),
+    (customers_of([4]), [(4, "1", 1, "Yes", 9, "Yes", 0)], "tenure_agrees"),
+    (customers_of([4]), [(4, "1", 1, "Yes", 4, "Yes", 2)], "exited_binary"),
+])
+def test_later_batch_gates(spark, scratch, customers, accounts, gate):
+    landing, output, checkpoint = stream_dirs(scratch)
+    land(landing, "a.xlsx", workbook(customers_of([1, 2, 3]), accounts_of([1, 2, 3])),
+         1_700_000_000)
+    run_available(spark, landing, output, checkpoint)
+    land(landing, "b.xlsx", workbook(customers, accounts), 1_700_000_100)
+    with pytest.raises(Exception, match=gate):
+        run_available(spark, landing, output, checkpoint)
+    assert published_table(spark, output).count() == 3
