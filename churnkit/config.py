@@ -14,7 +14,7 @@ from dataclasses import dataclass
 WHITESPACE = r"[\p{Z}\x09-\x0d\x1c-\x1f\x85]"
 
 # Text cells equal to one of these tokens (exactly, case and spaces included)
-# are read as missing, as the spreadsheet/CSV readers of the original job do.
+# are read as missing, as common spreadsheet and CSV readers do.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",

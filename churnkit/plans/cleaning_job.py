@@ -18,7 +18,7 @@ Order of work (each step a DataFrame transformation; actions only where noted):
 
 ``CleaningRun`` keeps the paths of one finished run; ``cleaned_run`` reuses a
 run for the same inputs within a session so reports read the written table,
-as the reporting job of the original pipeline read the cleaned file.
+so reports read the written table instead of repeating the cleaning.
 """
 
 from __future__ import annotations

@@ -124,7 +124,8 @@ def test_activity_label_and_product_group(spark):
 def test_round_half_even_and_percent_labels(spark):
     out = mapped(spark, [0.12345, 0.12355, 0.5, 1.0 / 3], lambda c: round_half_even(c, 4),
                  "v double")
-    # Rates round as a dataframe library does: scale, round half to even, unscale.
+    # Rates round as whole-column rounding of doubles does: scale, round half to even,
+    # unscale.
     for v, r in out.items():
         assert r == float(np.round(v, 4))
     out = mapped(spark, [0.2037, 0.00049, 0.8589, 1.0, None], percent_label, "v double")
