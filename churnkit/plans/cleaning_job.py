@@ -17,8 +17,8 @@ Order of work (each step a DataFrame transformation; actions only where noted):
    overwriting the target.
 
 ``CleaningRun`` keeps the paths of one finished run; ``cleaned_run`` reuses a
-run for the same inputs within a session so reports read the written table,
-so reports read the written table instead of repeating the cleaning.
+run for the same inputs within a session, so reports read the written table
+instead of repeating the cleaning.
 """
 
 from __future__ import annotations
