@@ -128,9 +128,11 @@ def test_round_half_even_and_percent_labels(spark):
     # unscale.
     for v, r in out.items():
         assert r == float(np.round(v, 4))
-    out = mapped(spark, [0.2037, 0.00049, 0.8589, 1.0, None], percent_label, "v double")
+    out = mapped(spark, [0.2037, 0.00049, 0.8589, 1.0, 0.0625, None], percent_label,
+                 "v double")
+    # 0.0625 is an exact tie at one decimal of a percent and rounds to even.
     assert out == {0.2037: "20.4%", 0.00049: "0.0%", 0.8589: "85.9%", 1.0: "100.0%",
-                   None: None}
+                   0.0625: "6.2%", None: None}
 
 
 def test_round_half_even_matches_scaled_rounding_on_many_ratios(spark):
