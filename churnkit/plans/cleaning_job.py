@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,14 +101,18 @@ def run_cleaning(spark: SparkSession, customers_raw: DataFrame, accounts_raw: Da
     indented JSON document after the table.
     """
     staging = staging or run_dir(spark, "staging")
-    raw_rows = {
-        cfg.CUSTOMER_SHEET: customers_raw.count(),
-        cfg.ACCOUNT_SHEET: accounts_raw.count(),
-    }
-    prepared_customers(customers_raw).write.mode("overwrite").parquet(
-        f"{staging}/customer_dedup")
-    prepared_accounts(accounts_raw).write.mode("overwrite").parquet(
-        f"{staging}/account_dedup")
+    # The two sheets are independent until the gates: their counts and staged
+    # deduplications are submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        counts = [pool.submit(df.count) for df in (customers_raw, accounts_raw)]
+        writes = [pool.submit(prepared.write.mode("overwrite").parquet, path)
+                  for prepared, path in (
+                      (prepared_customers(customers_raw), f"{staging}/customer_dedup"),
+                      (prepared_accounts(accounts_raw), f"{staging}/account_dedup"))]
+        raw_rows = {cfg.CUSTOMER_SHEET: counts[0].result(),
+                    cfg.ACCOUNT_SHEET: counts[1].result()}
+        for w in writes:
+            w.result()
     run = CleaningRun(source=source, staging=staging, cleaned_path=output_path,
                       raw_rows=raw_rows, dedup_rows={}, audit_path=audit_path)
     customers, accounts = run.customer_dedup(spark), run.account_dedup(spark)
