@@ -38,6 +38,8 @@ keeps pointing at the last batch that passed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,8 +140,10 @@ class PublishCleanedWorkbooks:
         raw = _batches(spark, self.raw_path, batch_id, since=batch_id)
         sheets = (cfg.CUSTOMER_SHEET, cfg.ACCOUNT_SHEET)
         earlier = {s: _batches(spark, self.dedup_path(s), batch_id - 1) for s in sheets}
-        for s in sheets:
-            self._extend_state(raw, s, batch_id, earlier[s])
+        with ThreadPoolExecutor(max_workers=len(sheets)) as pool:
+            for done in [pool.submit(self._extend_state, raw, s, batch_id, earlier[s])
+                         for s in sheets]:
+                done.result()
         new = {s: _batches(spark, self.dedup_path(s), batch_id, since=batch_id) for s in sheets}
         customers, accounts = new[cfg.CUSTOMER_SHEET], new[cfg.ACCOUNT_SHEET]
         # Batch 0, replayed or not, has no earlier batch that passed the gates.
