@@ -670,3 +670,17 @@ SELECT '{{' || chr(10)
        || '}}' AS document
 FROM k
 """
+
+WORKBOOK_WRITE_DELAY_SQL = r"""
+WITH f AS (
+  SELECT path, modified_at,
+         regexp_extract(path, '(\d{4}-\d{2}-\d{2})\.xlsx$', 1) AS d FROM workbook_files)
+SELECT path AS source_file,
+       CASE WHEN d <> '' THEN CAST(d AS DATE) END AS export_date,
+       modified_at AT TIME ZONE 'UTC' AS modified_at,
+       CASE WHEN d <> '' THEN CAST(floor((epoch(modified_at) - epoch(CAST(d AS TIMESTAMP)))
+                                         / 86400) AS INTEGER) END AS days_after_export,
+       CASE WHEN d <> '' THEN floor((epoch(modified_at) - epoch(CAST(d AS TIMESTAMP)))
+                                    / 86400) >= 1 END AS late
+FROM f
+"""

@@ -107,3 +107,30 @@ def workbook_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment report over customers cleaned from the workbooks."""
     return segments.segment_summary(workbook_clean_customers(spark, data_dir),
                                     cfg.REPORT_DIMENSIONS)
+
+
+# The export date in a workbook's file name, e.g. ``bank_export_2026-07-11.xlsx``.
+EXPORT_DATE_IN_NAME = r"(\d{4})-(\d{2})-(\d{2})\.xlsx$"
+
+
+def workbook_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook: the export date in its name, its write time and the delay in whole days.
+
+    A file written a day or more after the date in its name is ``late``; late
+    files arrive out of name order, which the streaming cleaner must accept.
+    The delay is taken from UTC midnight of the export date, so the session
+    time zone does not shift it. Only the file listing is read, not the
+    contents. A name without a date gives null date, delay and flag.
+    """
+    files = tables.workbook_files(spark, data_dir).select("path", "modified_at")
+    part = [F.regexp_extract("path", EXPORT_DATE_IN_NAME, i) for i in (1, 2, 3)]
+    dated = F.regexp_extract("path", EXPORT_DATE_IN_NAME, 0) != ""
+    start = F.make_timestamp(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
+                             F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    delay = F.floor((F.unix_seconds("modified_at") - F.unix_seconds(start)) / F.lit(86400))
+    return files.select(
+        F.col("path").alias("source_file"),
+        F.when(dated, F.to_date(F.concat_ws("-", *part))).alias("export_date"),
+        "modified_at",
+        F.when(dated, delay).cast("int").alias("days_after_export"),
+        F.when(dated, delay >= 1).alias("late"))

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
 
 from churnkit.plans import reference_sql as sql
-from churnkit.plans import exports, reports, sheets
+from churnkit.plans import exports, reports, sheets, workbooks
 
 # Steps before the cleaning gates: they must match on any input.
 SHEET_LEVEL = {
@@ -41,6 +42,7 @@ SHEET_LEVEL = {
     "quarantine_card_column": (sheets.quarantine_card_column, sql.QUARANTINED_CARDS_SQL),
     "tenure_reconcile": (sheets.tenure_reconcile, sql.TENURE_DISAGREEMENTS_SQL),
     "cleaning_gates": (sheets.cleaning_gates, sql.CLEANING_GATES_SQL),
+    "workbook_write_delay": (workbooks.workbook_write_delay, sql.WORKBOOK_WRITE_DELAY_SQL),
 }
 
 # Queries over the cleaned table.
@@ -100,6 +102,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def normal(value):
+    if isinstance(value, datetime):
+        return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
     if isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
     if isinstance(value, float):

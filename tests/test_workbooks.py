@@ -154,3 +154,28 @@ def test_later_batch_gates(spark, scratch, customers, accounts, gate):
     with pytest.raises(Exception, match=gate):
         run_available(spark, landing, output, checkpoint)
     assert published_table(spark, output).count() == 3
+
+
+def test_write_delay_flags_late_files(spark, scratch):
+    from datetime import datetime, timezone
+
+    from churnkit.plans.workbooks import workbook_write_delay
+
+    utc = timezone.utc
+    # File listings made up for the test: one on time, one written 12 days late,
+    # one just before midnight of its export day, one without a date in its name.
+    listing = [("exports/r1/branch_1/bank_export_2026-03-01.xlsx",
+                datetime(2026, 3, 1, 8, 0, tzinfo=utc)),
+               ("exports/r1/branch_2/bank_export_2026-03-01.xlsx",
+                datetime(2026, 3, 13, 9, 30, tzinfo=utc)),
+               ("exports/r2/branch_3/bank_export_2026-02-28.xlsx",
+                datetime(2026, 2, 28, 23, 59, tzinfo=utc)),
+               ("exports/r2/branch_4/manual_upload.xlsx", datetime(2026, 3, 2, tzinfo=utc))]
+    files = spark.createDataFrame(
+        [(p, m, 10, bytearray(b"x")) for p, m in listing],
+        "path string, modified_at timestamp, length bigint, content binary")
+    files.write.parquet(f"{scratch}/data/workbook_files.parquet")
+    got = {r.source_file.split("/")[2]: (r.days_after_export, r.late)
+           for r in workbook_write_delay(spark, f"{scratch}/data").collect()}
+    assert got == {"branch_1": (0, False), "branch_2": (12, True), "branch_3": (0, False),
+                   "branch_4": (None, None)}
