@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import config as cfg
+from churnkit.functions.bands import product_group
 from churnkit.functions.numbers import round_half_even
+from churnkit.functions.text import canonical_labels
+from churnkit.operators.cleaning import parse_account_sheet, salary_value
 
 # First or last character is Unicode white space.
 PADDED = f"^{cfg.WHITESPACE}|{cfg.WHITESPACE}$"
@@ -239,3 +242,113 @@ def quality_report(df: DataFrame, e: QualityExpectations = QualityExpectations()
         rows.append(F.struct(F.lit(name).alias("check"), obs.alias("observed"),
                              F.coalesce(passed, F.lit(False)).alias("passed")))
     return agg.select(F.inline(F.array(*rows)))
+
+
+QUALITY_CHECKS = ("rows", "distinct_keys", "no_repeated_keys", "geography_set", "gender_set",
+                  "exited_set", "active_set", "surname_nulls", "age_nulls", "salary_nulls",
+                  "card_all_null", "churned", "overall_rate", "germany_rate", "inactive_rate",
+                  "active_rate", "age_group_filled", "product_group_set",
+                  "product_group_unpadded")
+
+
+def _flag_text(c: Column) -> Column:
+    return F.when(c, F.lit("true")).otherwise(F.lit("false"))
+
+
+def _set_text(rule: str, has_null: Column) -> Column:
+    """A configured value set, with 'null' appended when the sheet holds a null."""
+    return F.concat_ws(",", F.lit(rule), F.when(has_null, F.lit("null")))
+
+
+def derived_expectations(customers: DataFrame, accounts: DataFrame,
+                         e: QualityExpectations = QualityExpectations()) -> DataFrame:
+    """Expected values of the nineteen assertions, taken from the deduplicated sheets.
+
+    ``customers``/``accounts`` are the deduplicated raw sheets (snake_case
+    columns, missing-value tokens already null). Counts, null counts, rates
+    and the card decision come from the sheets, before the join, so they
+    scale with the export; label sets keep the configured rules of ``e``,
+    with 'null' added when the sheet holds a missing value. One aggregate per
+    sheet (partial aggregation, no shuffle of rows) plus one key join for the
+    Germany rate; result: (position, check, expected).
+    """
+    age = F.col("age")
+    banded = (age >= F.lit(cfg.AGE_EDGES[0])) & (age <= F.lit(cfg.AGE_EDGES[-1]))
+    c = customers.agg(
+        F.count_distinct(F.col(cfg.KEY)).alias("keys"),
+        F.count_if(F.col("surname").isNull()).alias("surname_nulls"),
+        F.count_if(age.isNull()).alias("age_nulls"),
+        F.count_if(salary_value(F.col("estimated_salary")).isNull()).alias("salary_nulls"),
+        (F.count_if(F.col("geography").isNull()) > 0).alias("geo_null"),
+        (F.count_if(F.col("gender").isNull()) > 0).alias("gender_null"),
+        F.count_if(banded).alias("age_banded"))
+    parsed = parse_account_sheet(accounts)
+    y, active = F.col("Exited"), F.col("IsActiveMember")
+    a_row = parsed.agg(
+        F.coalesce(F.sum(y), F.lit(0)).alias("churned"),
+        F.avg(y).alias("overall_rate"),
+        F.avg(F.when(active == 0, y)).alias("inactive_rate"),
+        F.avg(F.when(active == 1, y)).alias("active_rate"),
+        (F.count_if(y.isNull()) > 0).alias("exited_null"),
+        (F.count_if(active.isNull()) > 0).alias("active_null"),
+        (F.count_if(~F.col("HasCrCard").eqNullSafe(active)) == 0).alias("card_copy"),
+        value_set_text(product_group(F.col("NumOfProducts"), cfg.PRODUCT_GROUP_FROM,
+                                     cfg.PRODUCT_GROUP_TOP)).alias("product_groups"))
+    # The account aggregate is one row; as a struct-valued scalar subquery it
+    # is evaluated once and read field by field, with no join between the two
+    # one-row aggregates.
+    a_struct = a_row.select(F.struct(*a_row.columns).alias("s")).scalar()
+
+    def a(name: str) -> Column:
+        return a_struct[name]
+
+    germany = (customers
+               .where(canonical_labels(F.col("geography"), cfg.GEOGRAPHY_ALIASES) == "Germany")
+               .select(F.col(cfg.KEY).alias("CustomerId"))
+               .join(parsed.select("CustomerId", "Exited"), "CustomerId")
+               .agg(F.avg("Exited").alias("r")).scalar())
+    expected = {
+        "rows": _count_text(F.col("keys")),
+        "distinct_keys": _count_text(F.col("keys")),
+        "no_repeated_keys": F.lit("true"),
+        "geography_set": _set_text(e.geography, F.col("geo_null")),
+        "gender_set": _set_text(e.gender, F.col("gender_null")),
+        "exited_set": _set_text(e.exited, a("exited_null")),
+        "active_set": _set_text(e.active, a("active_null")),
+        "surname_nulls": _count_text(F.col("surname_nulls")),
+        "age_nulls": _count_text(F.col("age_nulls")),
+        "salary_nulls": _count_text(F.col("salary_nulls")),
+        "card_all_null": _flag_text(a("card_copy")),
+        "churned": _count_text(a("churned")),
+        "overall_rate": _rate_text(a("overall_rate")),
+        "germany_rate": _rate_text(germany),
+        "inactive_rate": _rate_text(a("inactive_rate")),
+        "active_rate": _rate_text(a("active_rate")),
+        "age_group_filled": _count_text(F.col("age_banded")),
+        "product_group_set": a("product_groups"),
+        "product_group_unpadded": F.lit("true"),
+    }
+    stack = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("check"),
+                               expected[name].alias("expected"))
+                      for i, name in enumerate(QUALITY_CHECKS)])
+    return c.select(F.inline(stack))
+
+
+def quality_report_derived(cleaned: DataFrame, customers: DataFrame, accounts: DataFrame,
+                           key: str = "CustomerId", outcome: str = cfg.OUTCOME) -> DataFrame:
+    """The nineteen assertions with expectations derived from the deduplicated sheets.
+
+    Observed values are those of ``quality_report`` over the cleaned table;
+    expected values come from ``derived_expectations``. A failure therefore
+    means the cleaning lost, added or altered something between the sheets
+    and the published table, whatever the export's size. Both sides are
+    nineteen rows, so the final join is a broadcast of a bounded table.
+    Columns: check, observed, expected, passed, in the report's order.
+    """
+    observed = quality_report(cleaned, key=key, outcome=outcome).select("check", "observed")
+    expected = derived_expectations(customers, accounts)
+    return (expected.join(F.broadcast(observed), "check", "left")
+            .orderBy("position")
+            .select("check", "observed", "expected",
+                    F.coalesce(F.col("observed") == F.col("expected"),
+                               F.lit(False)).alias("passed")))

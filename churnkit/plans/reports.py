@@ -168,6 +168,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.quality_report(cleaned_table(spark, data_dir))
 
 
+def quality_report_derived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nineteen assertions against expectations taken from the deduplicated sheets.
+
+    Unlike ``quality_report``, whose expected figures belong to one export,
+    this compares the published table with counts, nulls and rates of the
+    run's own staged sheets, so it can pass on an export of any size.
+    """
+    run = cleaned_run(spark, data_dir)
+    return checks.quality_report_derived(run.cleaned(spark), run.customer_dedup(spark),
+                                         run.account_dedup(spark))
+
+
 def dashboard_tables(spark: SparkSession, data_dir: str,
                      genders: Sequence[str] | None = None) -> DataFrame:
     """The five dashboard views under one gender filter (None: all rows)."""
