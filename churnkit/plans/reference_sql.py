@@ -593,43 +593,51 @@ FROM g
 """
 
 
-def quality_sql(rows: int = 10000, surname_nulls: int = 3, age_nulls: int = 3,
-                salary_nulls: int = 3, churned: int = 2037, overall: str = "0.2037",
-                germany: str = "0.3244", inactive: str = "0.2685", active: str = "0.1427",
-                age_group_filled: int = 9997) -> str:
-    """The nineteen quality assertions over the cleaned table, one row each."""
-    def flag(cond: str) -> str:
-        return f"(CASE WHEN {cond} THEN 'true' ELSE 'false' END)"
+def _flag(cond: str) -> str:
+    return f"(CASE WHEN {cond} THEN 'true' ELSE 'false' END)"
+
 
+def _quality_observed() -> list[tuple[str, str]]:
+    """(check, observed expression over ``cleaned``) for the nineteen assertions."""
     def rate(dim: str, value: str) -> str:
         return _rate_text(f"avg(CASE WHEN {dim} = '{value}' THEN Exited END)")
 
     repeated = ("(SELECT count(*) FROM (SELECT CustomerId FROM cleaned "
                 "GROUP BY CustomerId HAVING count(*) > 1))")
-    checks = [
-        ("rows", "CAST(count(*) AS VARCHAR)", str(rows)),
-        ("distinct_keys", "CAST(count(DISTINCT CustomerId) AS VARCHAR)", str(rows)),
-        ("no_repeated_keys", flag(f"{repeated} = 0"), "true"),
-        ("geography_set", _value_set_text("Geography"), "France,Germany,Spain"),
-        ("gender_set", _value_set_text("Gender"), "Female,Male"),
-        ("exited_set", _value_set_text("Exited"), "0,1"),
-        ("active_set", _value_set_text("IsActiveMember"), "0,1"),
-        ("surname_nulls", "CAST(count(*) - count(Surname) AS VARCHAR)", str(surname_nulls)),
-        ("age_nulls", "CAST(count(*) - count(Age) AS VARCHAR)", str(age_nulls)),
-        ("salary_nulls", "CAST(count(*) - count(EstimatedSalary) AS VARCHAR)",
-         str(salary_nulls)),
-        ("card_all_null", flag("count(HasCrCard) = 0"), "true"),
-        ("churned", "CAST(coalesce(sum(Exited), 0) AS VARCHAR)", str(churned)),
-        ("overall_rate", _rate_text("avg(Exited)"), overall),
-        ("germany_rate", rate("Geography", "Germany"), germany),
-        ("inactive_rate", rate("ActivityStatus", "Inactive"), inactive),
-        ("active_rate", rate("ActivityStatus", "Active"), active),
-        ("age_group_filled", "CAST(count(AgeGroup) AS VARCHAR)", str(age_group_filled)),
-        ("product_group_set", _value_set_text("ProductGroup"), "1,2,Three+"),
+    return [
+        ("rows", "CAST(count(*) AS VARCHAR)"),
+        ("distinct_keys", "CAST(count(DISTINCT CustomerId) AS VARCHAR)"),
+        ("no_repeated_keys", _flag(f"{repeated} = 0")),
+        ("geography_set", _value_set_text("Geography")),
+        ("gender_set", _value_set_text("Gender")),
+        ("exited_set", _value_set_text("Exited")),
+        ("active_set", _value_set_text("IsActiveMember")),
+        ("surname_nulls", "CAST(count(*) - count(Surname) AS VARCHAR)"),
+        ("age_nulls", "CAST(count(*) - count(Age) AS VARCHAR)"),
+        ("salary_nulls", "CAST(count(*) - count(EstimatedSalary) AS VARCHAR)"),
+        ("card_all_null", _flag("count(HasCrCard) = 0")),
+        ("churned", "CAST(coalesce(sum(Exited), 0) AS VARCHAR)"),
+        ("overall_rate", _rate_text("avg(Exited)")),
+        ("germany_rate", rate("Geography", "Germany")),
+        ("inactive_rate", rate("ActivityStatus", "Inactive")),
+        ("active_rate", rate("ActivityStatus", "Active")),
+        ("age_group_filled", "CAST(count(AgeGroup) AS VARCHAR)"),
+        ("product_group_set", _value_set_text("ProductGroup")),
         ("product_group_unpadded",
-         flag(f"count(*) FILTER (WHERE regexp_matches(ProductGroup, '^{_WS}|{_WS}$')) = 0"),
-         "true"),
+         _flag(f"count(*) FILTER (WHERE regexp_matches(ProductGroup, '^{_WS}|{_WS}$')) = 0")),
     ]
+
+
+def quality_sql(rows: int = 10000, surname_nulls: int = 3, age_nulls: int = 3,
+                salary_nulls: int = 3, churned: int = 2037, overall: str = "0.2037",
+                germany: str = "0.3244", inactive: str = "0.2685", active: str = "0.1427",
+                age_group_filled: int = 9997) -> str:
+    """The nineteen quality assertions over the cleaned table, one row each."""
+    wanted = (str(rows), str(rows), "true", "France,Germany,Spain", "Female,Male", "0,1",
+              "0,1", str(surname_nulls), str(age_nulls), str(salary_nulls), "true",
+              str(churned), overall, germany, inactive, active, str(age_group_filled),
+              "1,2,Three+", "true")
+    checks = [(name, expr, want) for (name, expr), want in zip(_quality_observed(), wanted)]
     body = " UNION ALL ".join(
         f"SELECT '{name}' AS \"check\", {expr} AS observed, '{want}' AS expected, "
         f"{i} AS pos FROM {'(SELECT 1)' if name == 'no_repeated_keys' else 'cleaned'}"
@@ -639,6 +647,54 @@ def quality_sql(rows: int = 10000, surname_nulls: int = 3, age_nulls: int = 3,
             f"FROM checks ORDER BY pos")
 
 
+def quality_derived_sql() -> str:
+    """The nineteen assertions, expected values taken from the deduplicated sheets."""
+    def has_null(expr: str) -> str:
+        return f"CASE WHEN count(*) > count({expr}) THEN 'null' END"
+
+    active = _yes_no("is_active_member")
+    groups = ("(CASE WHEN num_of_products >= 3 THEN 'Three+' WHEN num_of_products "
+              "IS NOT NULL THEN CAST(num_of_products AS VARCHAR) END)")
+    salary = _amount("estimated_salary")
+    expected = [
+        ("rows", "CAST(count(DISTINCT customer_id) AS VARCHAR)", "c"),
+        ("distinct_keys", "CAST(count(DISTINCT customer_id) AS VARCHAR)", "c"),
+        ("no_repeated_keys", "'true'", "(SELECT 1)"),
+        ("geography_set", f"concat_ws(',', 'France,Germany,Spain', {has_null('geography')})",
+         "c"),
+        ("gender_set", f"concat_ws(',', 'Female,Male', {has_null('gender')})", "c"),
+        ("exited_set", f"concat_ws(',', '0,1', {has_null('exited')})", "a"),
+        ("active_set", f"concat_ws(',', '0,1', {has_null(active)})", "a"),
+        ("surname_nulls", "CAST(count(*) - count(surname) AS VARCHAR)", "c"),
+        ("age_nulls", "CAST(count(*) - count(age) AS VARCHAR)", "c"),
+        ("salary_nulls",
+         f"CAST(count(*) FILTER (WHERE NOT coalesce({salary} >= 0, false)) AS VARCHAR)", "c"),
+        ("card_all_null", _flag("is_copy"), f"({CARD_COPY_DECISION_SQL})"),
+        ("churned", "CAST(coalesce(sum(exited), 0) AS VARCHAR)", "a"),
+        ("overall_rate", _rate_text("avg(exited)"), "a"),
+        ("germany_rate", _rate_text("avg(a.exited)"),
+         f"c JOIN a ON c.customer_id = a.customer_id WHERE {_strip('c.geography')} = 'Germany'"),
+        ("inactive_rate", _rate_text(f"avg(CASE WHEN {active} = 0 THEN exited END)"), "a"),
+        ("active_rate", _rate_text(f"avg(CASE WHEN {active} = 1 THEN exited END)"), "a"),
+        ("age_group_filled",
+         f"CAST(count(*) FILTER (WHERE age >= {cfg.AGE_EDGES[0]}) AS VARCHAR)", "c"),
+        ("product_group_set", _value_set_text(groups), "a"),
+        ("product_group_unpadded", "'true'", "(SELECT 1)"),
+    ]
+    observed = " UNION ALL ".join(
+        f"SELECT '{name}' AS \"check\", {expr} AS observed "
+        f"FROM {'(SELECT 1)' if name == 'no_repeated_keys' else 'cleaned'}"
+        for name, expr in _quality_observed())
+    wanted = " UNION ALL ".join(
+        f"SELECT '{name}' AS \"check\", {expr} AS expected, {i} AS pos FROM {src}"
+        for i, (name, expr, src) in enumerate(expected))
+    return (f"WITH cleaned AS ({CLEANED_CUSTOMERS_SQL}), c AS ({DEDUPLICATED_CUSTOMERS_SQL}), "
+            f"a AS ({DEDUPLICATED_ACCOUNTS_SQL}), obs AS ({observed}), exp AS ({wanted})\n"
+            f"SELECT e.\"check\", o.observed, e.expected, "
+            f"coalesce(o.observed = e.expected, false) AS passed "
+            f"FROM exp e LEFT JOIN obs o ON o.\"check\" = e.\"check\" ORDER BY e.pos")
+
+
 def _csv_field(x: str) -> str:
     text = f"CAST({x} AS VARCHAR)"
     return (f"coalesce(CASE WHEN regexp_matches({text}, '[,\"\\n\\r]') "

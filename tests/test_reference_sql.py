@@ -86,6 +86,7 @@ CLEANED_LEVEL = {
     "check_metrics": (reports.check_metrics, sql.metrics_sql()),
     "check_category_sets": (reports.check_category_sets, sql.CATEGORY_SETS_SQL),
     "quality_report": (reports.quality_report, sql.quality_sql()),
+    "quality_report_derived": (reports.quality_report_derived, sql.quality_derived_sql()),
     "cleaned_csv_roundtrip": (exports.cleaned_csv_roundtrip, sql.CLEANED_CUSTOMERS_SQL),
     "summary_csv_export": (exports.summary_csv_export, sql.SUMMARY_CSV_LINES_SQL),
     "kpi_json_export": (exports.kpi_json_export, sql.KPI_DOCUMENT_SQL),
