@@ -34,11 +34,16 @@ MIN_WORDS_COMMON = 100
 MAX_COMMON_DISTANCE = 0.25
 
 
+def _row_key() -> Column:
+    """What a row's verdict depends on, and its id."""
+    return F.xxhash64("doc_id", "lang", "text")
+
+
 def _measures(docs: DataFrame) -> DataFrame:
     """doc_id, lang and text of ``docs`` turned into counts; one row each."""
     every = sorted({w for words in COMMON_WORDS.values() for w in words})
     rest = F.col("text")
-    rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", _row_key().alias("row_key"), F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select("*", F.regexp_replace(rest, r"\p{Ll}+", "").alias("no_lower"),
                        F.array_remove(F.split("text", SPACE), "").alias("words"),
                        F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
@@ -73,7 +78,7 @@ def _measures(docs: DataFrame) -> DataFrame:
     rows = rows.select("*", F.regexp_replace("no_upper", r"[.,;:'-]+", "").alias("no_stops"), listed.alias("listed"))
     found = F.transform("listed", lambda w: F.size("common") - F.size(F.array_remove("common", w)))
     return rows.select(
-        "doc_id", "lang", n_words.alias("n_words"), (length("text") - characters["space"]).alias("word_chars"),
+        "doc_id", "row_key", "lang", n_words.alias("n_words"), (length("text") - characters["space"]).alias("word_chars"),
         characters["symbol"].alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
@@ -108,6 +113,21 @@ def _references(rows: DataFrame) -> DataFrame:
     return medians("characters").join(medians("common"), "lang")
 
 
+def _judged(docs: DataFrame) -> DataFrame:
+    """The columns of ``judged``, and row_key."""
+    rows = checkpointed(_measures(docs))
+    rows = rows.join(_references(rows), "lang", "left")
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    distance = lambda bins, least: F.when(F.col("n_words") >= least, jensen_shannon(F.col(bins), F.col(f"usual_{bins}")))
+    rows = rows.select("doc_id", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       base_failed.alias("base_failed"),
+                       distance("characters", MIN_WORDS_CHARACTERS).alias("character_distance"),
+                       distance("common", MIN_WORDS_COMMON).alias("common_distance"))
+    passes = (F.coalesce(F.col("character_distance") <= MAX_CHARACTER_DISTANCE, F.lit(True))
+              & F.coalesce(F.col("common_distance") <= MAX_COMMON_DISTANCE, F.lit(True)))
+    return rows.withColumn("kept", ~F.col("base_failed") & passes)
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """Counts, distances and the verdict for every row of ``docs`` (doc_id, text, lang, ...).
 
@@ -123,17 +143,13 @@ def judged(docs: DataFrame) -> DataFrame:
     A null text has no words. A null or unlisted language has a reference of its own
     for characters and none for words. Repeated rows are judged alike.
     """
-    rows = checkpointed(_measures(docs))
-    rows = rows.join(_references(rows), "lang", "left")
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    distance = lambda bins, least: F.when(F.col("n_words") >= least, jensen_shannon(F.col(bins), F.col(f"usual_{bins}")))
-    rows = rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                       base_failed.alias("base_failed"),
-                       distance("characters", MIN_WORDS_CHARACTERS).alias("character_distance"),
-                       distance("common", MIN_WORDS_COMMON).alias("common_distance"))
-    passes = (F.coalesce(F.col("character_distance") <= MAX_CHARACTER_DISTANCE, F.lit(True))
-              & F.coalesce(F.col("common_distance") <= MAX_COMMON_DISTANCE, F.lit(True)))
-    return rows.withColumn("kept", ~F.col("base_failed") & passes)
+    return _judged(docs).drop("row_key")
+
+
+def passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` keeps, with all their columns."""
+    rejected = checkpointed(_judged(docs).where(~F.col("kept")).select("row_key").distinct())
+    return docs.join(rejected, _row_key() == rejected["row_key"], "left_anti")
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,6 +222,27 @@ def removed_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
 
+def with_passages_removed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, ...), their texts without the passages that ``removed_passages`` counts.
+
+    Null texts stay null. A text that is all one repeated passage becomes empty. Where a
+    passage begins or ends inside a character, what is left of the character goes too.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1000):
+            left = [None if t.as_py() is None else
+                    without(t.as_py(), _joined([(r["first"], r["n"]) for r in runs.as_py() or ()], length)).decode("utf-8", "ignore")
+                    for t, runs in zip(batch.column(1), batch.column(2))]
+            yield pa.record_batch([batch.column(0), pa.array(left, pa.string())], ["row", "text"])
+
+    rest = [c for c in docs.columns if c != "text"]
+    rows = _with_spans(docs.select("doc_id", "text", F.struct(*rest).alias("_row")), length)
+    schema = rows.select(F.col("_row").alias("row"), "text").schema
+    return (rows.select("_row", utf8("text").alias("text"), "_runs").mapInArrow(run, schema)
+            .select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
+
+
 def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     edges = [0, *(x for span in spans for x in span), len(text)]
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
