@@ -92,11 +92,12 @@ def cleaning_audit(cleaned: DataFrame, account_dedup: DataFrame, *, source: str,
         a.cast("binary") > b.cast("binary"), F.lit(1)).otherwise(F.lit(0)))
     base = cleaned.agg(
         F.count(F.lit(1)).cast("bigint").alias("processed_rows"),
-        F.count_distinct(F.col("CustomerId")).cast("bigint").alias("unique_customer_ids"),
         F.map_filter(F.create_map(*kv), lambda k, v: v > 0).alias("missing_values"),
         geo.alias("geography_values"),
         F.count_if(F.col("Age").isNull()).cast("bigint").alias("_age_nulls"),
         F.count_if(F.col("EstimatedSalary").isNull()).cast("bigint").alias("_salary_nulls"))
+    # Apart from the wide aggregate, which would otherwise shuffle one row per customer.
+    unique = cleaned.select("CustomerId").distinct().agg(F.count("CustomerId").alias("n")).scalar()
     is_copy = card_copy_flag(parse_account_sheet(account_dedup)).select("is_copy").scalar()
     card = F.struct(
         is_copy.alias("raw_column_duplicated_activity_status"),
@@ -121,7 +122,7 @@ def cleaning_audit(cleaned: DataFrame, account_dedup: DataFrame, *, source: str,
         F.lit(source).alias("source"),
         _lit_map(raw_rows).alias("raw_rows"),
         _lit_map(removed).alias("exact_duplicates_removed"),
-        "processed_rows", "unique_customer_ids",
+        "processed_rows", unique.alias("unique_customer_ids"),
         F.lit(tenure_mismatches).cast("bigint").alias("tenure_mismatches"),
         "missing_values", "geography_values",
         card.alias("has_credit_card"),

@@ -50,14 +50,24 @@ def value_set_text(c: Column) -> Column:
     return F.concat_ws(",", ordered, F.when(has_null, F.lit("null")))
 
 
+def key_figures(df: DataFrame, key: str) -> Column:
+    """Scalar struct: distinct non-null keys, repeated keys (null included), repeated non-null keys.
+
+    The only part of a report that shuffles by key; other aggregates move one row a task.
+    """
+    n, k = F.col("n"), F.col("k")
+    return (df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.count(k).alias("distinct"), F.count_if(n > 1).alias("repeated"),
+                 F.count_if((n > 1) & k.isNotNull()).alias("repeated_values"))
+            .select(F.struct("*").alias("s")).scalar())
+
+
 def check_grain(df: DataFrame, expected_rows: int = 10000, key: str = "CustomerId") -> DataFrame:
     """Row count, distinct keys and repeated keys against an expected row count."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.where((F.col("n") > 1) & F.col(key).isNotNull()).agg(
-        F.count(F.lit(1)).alias("r")).scalar()
-    out = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                 F.count_distinct(F.col(key)).cast("bigint").alias("distinct_keys"))
-    out = out.withColumn("repeated_keys", repeated.cast("bigint"))
+    keys = key_figures(df, key)
+    out = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        "rows", keys["distinct"].alias("distinct_keys"),
+        keys["repeated_values"].alias("repeated_keys"))
     return out.withColumn("passed", (F.col("rows") == expected_rows)
                           & (F.col("distinct_keys") == expected_rows)
                           & (F.col("repeated_keys") == 0))
@@ -190,8 +200,9 @@ def quality_report(df: DataFrame, e: QualityExpectations = QualityExpectations()
                    key: str = "CustomerId", outcome: str = cfg.OUTCOME) -> DataFrame:
     """All nineteen assertions in one pass: check, observed (text) and passed."""
     y = F.col(outcome)
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("r")).scalar())
+    keys = key_figures(df, key)
+    by_key = {"distinct_keys": _count_text(keys["distinct"]),
+              "no_repeated_keys": _flag_text(keys["repeated"] == 0)}
     padded = F.count_if(F.col("ProductGroup").rlike(PADDED))
     checks: list[tuple[str, Column, Column]] = []
 
@@ -200,8 +211,7 @@ def quality_report(df: DataFrame, e: QualityExpectations = QualityExpectations()
 
     n = F.count(F.lit(1))
     add("rows", _count_text(n), lambda o: o == str(e.rows))
-    add("distinct_keys", _count_text(F.count_distinct(F.col(key))),
-        lambda o: o == str(e.rows))
+    add("distinct_keys", F.lit(None), lambda o: o == str(e.rows))
     add("no_repeated_keys", F.lit(None), None)
     add("geography_set", value_set_text(F.col("Geography")), lambda o: o == e.geography)
     add("gender_set", value_set_text(F.col("Gender")), lambda o: o == e.gender)
@@ -232,9 +242,9 @@ def quality_report(df: DataFrame, e: QualityExpectations = QualityExpectations()
         lambda o: o == "true")
 
     agg_cols = [obs.alias(f"c{i}") for i, (name, obs, _) in enumerate(checks)
-                if name != "no_repeated_keys"]
-    agg = df.agg(*agg_cols).withColumn(
-        "c2", F.when(repeated == 0, F.lit("true")).otherwise(F.lit("false")))
+                if name not in by_key]
+    agg = df.agg(*agg_cols).withColumns(
+        {f"c{i}": by_key[name] for i, (name, _, _) in enumerate(checks) if name in by_key})
     rows = []
     for i, (name, _, passed_of) in enumerate(checks):
         obs = F.col(f"c{i}")

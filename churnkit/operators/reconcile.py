@@ -4,13 +4,11 @@ Every check is an ordinary lazy DataFrame. The gates of the cleaning job are
 evaluated together as one small table (``gate_violations``) so that a single
 action answers all six; ``enforce_gates`` raises for the lowest failing one.
 
-Scale notes: both sheets are first reduced to one summary row per key (row
-count, the set of distinct tenures, outcome violations) with partial
-aggregation on the map side, so a customer pasted millions of times moves one
-row per partition. One full outer join of the two key summaries then answers
-the unique-key, key-set, tenure and outcome gates. No step joins raw rows
-that share a key; per key the work is bounded by the number of distinct
-tenure values, never by the number of copies.
+Scale notes: the gates count the rows of both sheets by key and tenure, then by
+key, with partial aggregation on the map side, so a customer pasted millions of
+times moves one row per partition. Sums of products of these counts answer the
+unique-key, key-set, tenure and outcome gates without joining the sheets. No
+step joins raw rows that share a key.
 """
 
 from __future__ import annotations
@@ -185,29 +183,41 @@ def gate_violations(customers: DataFrame, accounts: DataFrame,
     for checking new rows against a table already known to hold every
     expected country.
     """
-    summary = key_summary(customers, accounts, key)
-    both = F.col("k_c").isNotNull() & F.col("k_a").isNotNull()
-    # A null key on a side appears there as a summary row with a null key.
-    c_side = F.col("c_rows").isNotNull()
-    a_side = F.col("a_rows").isNotNull()
-    keyed = summary.agg(
-        F.count_if(F.col("c_rows") > 1).cast("bigint").alias("g1"),
-        F.count_if(F.col("a_rows") > 1).cast("bigint").alias("g2"),
-        (F.count_if(c_side & F.col("k_a").isNull())
-         + F.count_if(a_side & F.col("k_c").isNull())).cast("bigint").alias("g3"),
-        F.coalesce(F.sum(F.when(both, F.size(_disagreeing_pairs()))),
-                   F.lit(0)).cast("bigint").alias("g4"),
-        F.coalesce(F.sum(F.when(both, F.col("a_bad") * F.col("c_rows"))),
-                   F.lit(0)).cast("bigint").alias("g6"))
-    account_keys = accounts.select(F.col(key).alias("CustomerId")).where(
-        F.col("CustomerId").isNotNull()).distinct()
-    joined_geo = (cleaned_customers.select("CustomerId", "Geography")
-                  .where(F.col("Geography").isNotNull())
-                  .join(account_keys, "CustomerId", "left_semi"))
-    domain = geography_domain_difference(joined_geo)
-    if not count_missing_countries:
-        domain = domain.where(F.col("kind") == "unexpected")
-    g5 = domain.agg(F.count(F.lit(1)).cast("bigint").alias("g5"))
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    c, a, bad, k, t = (F.col(x) for x in ("c", "a", "bad", "k", "t"))
+    both_sheets = (
+        customers.select(F.col(key).alias("k"), F.col("tenure").alias("t"), one.alias("c"),
+                         none.alias("a"), none.alias("bad"))
+        .unionByName(accounts.select(F.col(key).alias("k"), F.col("tenure").alias("t"),
+                                     none.alias("c"), one.alias("a"),
+                                     F.when(_bad_outcome(), one).otherwise(none).alias("bad"))))
+    by_tenure = both_sheets.groupBy("k", "t").agg(
+        F.sum("c").alias("c"), F.sum("a").alias("a"), F.sum("bad").alias("bad"))
+    by_key = by_tenure.groupBy("k").agg(
+        F.sum("c").alias("c"), F.sum("a").alias("a"), F.sum("bad").alias("bad"),
+        F.coalesce(F.sum(F.when(t.isNotNull(), c * a)), none).alias("agreeing"))
+    # Null keys never match, so each sheet's null key is one the other lacks.
+    lacking = F.when(k.isNull(), F.least(c, one) + F.least(a, one)).otherwise(
+        F.when((c == 0) | (a == 0), one).otherwise(none))
+
+    def total(x: Column) -> Column:
+        return F.coalesce(F.sum(x), none).cast("bigint")
+
+    keyed = by_key.agg(
+        F.count_if(c > 1).cast("bigint").alias("g1"),
+        F.count_if(a > 1).cast("bigint").alias("g2"),
+        total(lacking).alias("g3"),
+        total(F.when(k.isNotNull(), c * a - F.col("agreeing"))).alias("g4"),
+        total(F.when(k.isNotNull(), bad * c)).alias("g6"))
+    found = (cleaned_customers.select("CustomerId", "Geography")
+             .where(F.col("Geography").isNotNull())
+             .join(accounts.select(F.col(key).alias("CustomerId")), "CustomerId", "left_semi")
+             .groupBy("Geography").agg(F.count(F.lit(1)).alias("n")))
+    expected = F.col("Geography").isin(list(cfg.EXPECTED_GEOGRAPHY))
+    violations = F.count_if(~expected)
+    if count_missing_countries:
+        violations = violations + F.lit(len(cfg.EXPECTED_GEOGRAPHY)) - F.count_if(expected)
+    g5 = found.agg(violations.cast("bigint").alias("g5"))
     counts = keyed.select(
         "g1", "g2", "g3", "g4", g5.scalar().alias("g5"), "g6")
     stack = F.array(*[

@@ -23,7 +23,6 @@ instead of repeating the cleaning.
 
 from __future__ import annotations
 
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -146,23 +145,15 @@ _RUNS: dict[tuple, CleaningRun] = {}
 _RUNS_LOCK = threading.Lock()
 
 
-def input_fingerprint(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-    except OSError:
-        return (path,)
-    return (path, st.st_mtime_ns, st.st_size)
-
-
 def cleaned_run(spark: SparkSession, data_dir: str) -> CleaningRun:
-    """The cleaning run over the sheets in ``data_dir``; runs it once per session.
+    """The cleaning run over the sheets in ``data_dir``; runs again once an input file changed.
 
     The cleaned table goes to a fresh folder under the session's checkpoint
     directory. A rejected input raises ``GateError`` every time it is asked for.
     """
-    paths = [tables.table_path(data_dir, n) for n in ("customer_info", "account_info")]
+    paths = [tables.table_path(data_dir, n) for n in ("customer_info", "account_info", "reference_customers")]
     key = (spark.sparkContext.applicationId, checkpoint_root(spark),
-           *[input_fingerprint(p) for p in paths])
+           *[tables.data_version(spark, p) for p in paths])
     with _RUNS_LOCK:
         run = _RUNS.get(key)
         if run is None:
@@ -179,5 +170,5 @@ def cleaned_run(spark: SparkSession, data_dir: str) -> CleaningRun:
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned customer table for ``data_dir`` (written once per session)."""
+    """The cleaned customer table for ``data_dir`` (written once for each state of the input)."""
     return cleaned_run(spark, data_dir).cleaned(spark)

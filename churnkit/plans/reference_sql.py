@@ -578,7 +578,8 @@ WITH c AS ({DEDUPLICATED_CUSTOMERS_SQL}),
   UNION ALL
   SELECT 3, 'key_sets_equal', (SELECT count(*) FROM ({UNMATCHED_KEYS_SQL}))
   UNION ALL
-  SELECT 4, 'tenure_agrees', (SELECT count(*) FROM ({TENURE_DISAGREEMENTS_SQL}))
+  SELECT 4, 'tenure_agrees', (SELECT count(*) FROM c JOIN a ON c.customer_id = a.customer_id
+          WHERE c.tenure IS NULL OR a.tenure IS NULL OR c.tenure <> a.tenure)
   UNION ALL
   SELECT 5, 'geography_domain',
          (SELECT count(*) FROM geo WHERE value NOT IN (SELECT value FROM e))

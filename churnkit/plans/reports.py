@@ -86,15 +86,22 @@ def exclusion_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, distinct keys and shared keys of the earlier customer file."""
-    return audit.key_coverage(cleaned_table(spark, data_dir),
-                              tables.reference_customers(spark, data_dir))
+    """Rows, distinct keys and shared keys of the earlier customer file; no row without one."""
+    earlier = tables.reference_customers(spark, data_dir)
+    if earlier is None:
+        return spark.createDataFrame(
+            [], "reference_rows bigint, reference_unique_customer_ids bigint, "
+                "shared_customer_ids bigint")
+    return audit.key_coverage(cleaned_table(spark, data_dir), earlier)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys held by only one of the cleaned table and the earlier customer file."""
-    return audit.coverage_gaps(cleaned_table(spark, data_dir),
-                               tables.reference_customers(spark, data_dir))
+    """Keys held by only one of the cleaned table and the earlier customer file; no row without one."""
+    earlier = tables.reference_customers(spark, data_dir)
+    if earlier is None:
+        return spark.createDataFrame(
+            [], "customer_id bigint, only_in string, reference_rows bigint")
+    return audit.coverage_gaps(cleaned_table(spark, data_dir), earlier)
 
 
 def distinct_key_count(spark: SparkSession, data_dir: str) -> DataFrame:

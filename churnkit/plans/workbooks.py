@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnkit import config as cfg
 from churnkit.operators import segments
-from churnkit.plans.cleaning_job import CleaningRun, input_fingerprint, run_audit, run_cleaning
+from churnkit.plans.cleaning_job import CleaningRun, run_audit, run_cleaning
 from churnkit.session import checkpoint_root, run_dir
 from churnkit.sources import tables
 from churnkit.sources.workbook import as_raw_sheet, sheet_table, workbook_rows
@@ -26,13 +26,14 @@ _RUNS: dict[tuple, CleaningRun] = {}
 _LOCK = threading.Lock()
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple:
+def _key(spark: SparkSession, data_dir: str, *names: str) -> tuple:
     return (spark.sparkContext.applicationId, checkpoint_root(spark),
-            input_fingerprint(tables.table_path(data_dir, "workbook_files")))
+            *[tables.data_version(spark, tables.table_path(data_dir, n))
+              for n in ("workbook_files", *names)])
 
 
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed rows of both sheets of every workbook, parsed once per session."""
+    """Parsed rows of both sheets of every workbook, parsed once for each state of the files."""
     key = _key(spark, data_dir)
     with _LOCK:
         path = _STAGED.get(key)
@@ -72,19 +73,18 @@ def workbook_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_run(spark: SparkSession, data_dir: str) -> CleaningRun:
-    """The cleaning job over all workbooks together; run once per session."""
-    key = _key(spark, data_dir)
+    """The cleaning job over all workbooks together; run once for each state of the input."""
+    key = _key(spark, data_dir, "reference_customers")
     with _LOCK:
         run = _RUNS.get(key)
     if run is not None:
         return run
     rows = staged_rows(spark, data_dir)
     base = run_dir(spark, "workbook_clean_customers")
-    source = tables.table_path(data_dir, "workbook_files")
     run = run_cleaning(
         spark, as_raw_sheet(sheet_table(rows, cfg.CUSTOMER_SHEET), cfg.CUSTOMER_SHEET),
         as_raw_sheet(sheet_table(rows, cfg.ACCOUNT_SHEET), cfg.ACCOUNT_SHEET),
-        f"{base}/cleaned", source=source, staging=f"{base}/staging",
+        f"{base}/cleaned", source=data_dir, staging=f"{base}/staging",
         audit_path=f"{base}/cleaning_audit.json",
         reference=tables.reference_customers(spark, data_dir))
     with _LOCK:
@@ -120,17 +120,17 @@ def workbook_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     files arrive out of name order, which the streaming cleaner must accept.
     The delay is taken from UTC midnight of the export date, so the session
     time zone does not shift it. Only the file listing is read, not the
-    contents. A name without a date gives null date, delay and flag.
+    contents. A name without a real date gives null date, delay and flag.
     """
     files = tables.workbook_files(spark, data_dir).select("path", "modified_at")
     part = [F.regexp_extract("path", EXPORT_DATE_IN_NAME, i) for i in (1, 2, 3)]
     dated = F.regexp_extract("path", EXPORT_DATE_IN_NAME, 0) != ""
-    start = F.make_timestamp(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
+    start = F.try_make_timestamp(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
                              F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     delay = F.floor((F.unix_seconds("modified_at") - F.unix_seconds(start)) / F.lit(86400))
     return files.select(
         F.col("path").alias("source_file"),
-        F.when(dated, F.to_date(F.concat_ws("-", *part))).alias("export_date"),
+        F.when(dated, F.try_to_date(F.concat_ws("-", *part))).alias("export_date"),
         "modified_at",
         F.when(dated, delay).cast("int").alias("days_after_export"),
         F.when(dated, delay >= 1).alias("late"))

@@ -31,6 +31,9 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Quoted empty text reads as this, and is then told apart from an empty field (null).
+_EMPTY_TEXT = "\ue000"
+
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _WHOLE_NUMBER = r"^[+-]?\d+(\.0*)?$"
 _INT_MAX = 2**31 - 1
@@ -44,14 +47,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv_typed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a headed CSV with declared column types; empty fields read as null."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").schema(ddl).csv(path))
+    """Read a headed CSV with declared column types; empty fields read as null, quoted ones as empty text."""
+    df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_TEXT)
+          .option("multiLine", "true").option("mode", "FAILFAST").schema(ddl).csv(path))
+    return df.select(*[
+        F.when(F.col(f"`{c}`") != _EMPTY_TEXT, F.col(f"`{c}`"))
+        .when(F.col(f"`{c}`").isNotNull(), F.lit("")).alias(c) if kind == "string"
+        else F.col(f"`{c}`") for c, kind in df.dtypes])
 
 
 def read_csv_inferred(spark: SparkSession, path: str, *,
                       integer_columns: Iterable[str] = (),
                       long_columns: Iterable[str] = (),
+                      double_columns: Iterable[str] = (),
+                      text_columns: Iterable[str] = (),
                       tokens: Sequence[str] = cfg.MISSING_TOKENS) -> DataFrame:
     """Read a headed CSV, turning missing-value tokens into nulls and inferring types.
 
@@ -59,7 +68,8 @@ def read_csv_inferred(spark: SparkSession, path: str, *,
     becomes int, or bigint when it is listed in ``long_columns`` or exceeds
     the int range; other numeric columns become double; the rest stay text.
     Columns listed in ``integer_columns`` must be whole: a fractional value
-    there raises ``ValueError``; all-null ones become int. Inference is one
+    there raises ``ValueError``; all-null ones become int. Those in
+    ``double_columns`` and ``text_columns`` get that type whatever they hold. Inference is one
     distributed aggregate, like Spark's own schema inference.
     """
     raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
@@ -75,10 +85,17 @@ def read_csv_inferred(spark: SparkSession, path: str, *,
                   F.max(F.abs(x.try_cast("double"))).alias(f"m{i}")]
     s = clean.agg(*stats).first()
     integer_columns, long_columns = set(integer_columns), set(long_columns)
+    double_columns, text_columns = set(double_columns), set(text_columns)
     out = []
     for i, c in enumerate(cols):
         n, whole, num, mag = s[f"n{i}"], s[f"w{i}"], s[f"d{i}"], s[f"m{i}"] or 0.0
         x = F.col(f"`{c}`")
+        if c in text_columns:
+            out.append(x.alias(c))
+            continue
+        if c in double_columns:
+            out.append(x.cast("double").alias(c))
+            continue
         if c in integer_columns and whole != n:
             raise ValueError(f"column {c} holds a fractional or non-numeric value")
         if n and whole == n or (c in integer_columns and n == 0):

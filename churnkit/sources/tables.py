@@ -7,7 +7,9 @@ decision (filters, partitioning) to the optimizer.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnkit.config import ACCOUNT_LAYOUT, CUSTOMER_LAYOUT
 
@@ -32,9 +34,34 @@ def account_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_info").select(*cols)
 
 
-def reference_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earlier customer file, used only to check key coverage."""
-    return read_table(spark, data_dir, "reference_customers")
+def is_missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def reference_customers(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The earlier customer file, used only to check key coverage; None when there is none."""
+    try:
+        return read_table(spark, data_dir, "reference_customers")
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None
+
+
+def data_version(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a data file under ``path`` is added, removed or written again.
+
+    Spark lists the files, so any store that it reads works; contents are not read.
+    """
+    try:
+        listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                  .select("path", "length", "modificationTime"))
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return (path, None)
+    marks = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return (path, *listed.agg(F.count("*"), marks).first())
 
 
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:

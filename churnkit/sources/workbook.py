@@ -94,6 +94,7 @@ def sheet_cells(z: zipfile.ZipFile, part: str, shared: Sequence[str]
     kind is ``n`` for a number (text is the stored literal), ``s`` for text,
     ``b`` for a boolean and ``e`` for an error value. Missing cells are absent.
     """
+    number = 0  # a row without one follows the row before it
     with z.open(part) as fh:
         for _, el in ET.iterparse(fh, events=("end",)):
             if el.tag != f"{_MAIN}row":
@@ -120,7 +121,8 @@ def sheet_cells(z: zipfile.ZipFile, part: str, shared: Sequence[str]
                     cells[col] = ("e", v.text)
                 else:
                     cells[col] = ("n", v.text)
-            yield int(el.get("r") or 0), cells
+            number = int(el.get("r") or number + 1)
+            yield number, cells
             el.clear()
 
 
@@ -230,8 +232,8 @@ def workbook_rows(files: DataFrame, sheets: Sequence[str] = (cfg.CUSTOMER_SHEET,
         for batch in batches:
             paths = batch.column(path_column).to_pylist()
             contents = batch.column(content_column).to_pylist()
-            cols: dict[str, list] = {n: [] for n in names}
             for path, content in zip(paths, contents):
+                cols: dict[str, list] = {n: [] for n in names}
                 parsed = parse_workbook(content, path, wanted, token_set)
                 for sheet, rows in parsed.items():
                     layout = [n for n, _ in SHEET_COLUMNS[sheet]]
@@ -242,7 +244,7 @@ def workbook_rows(files: DataFrame, sheets: Sequence[str] = (cfg.CUSTOMER_SHEET,
                         cols["row_number"].append(row[0])
                         for n in names[3:]:
                             cols[n].append(values.get(n))
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
     return files.select(path_column, content_column).mapInArrow(parse, ddl)
 

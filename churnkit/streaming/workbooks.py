@@ -30,10 +30,11 @@ keeps the cleaned customer table current with a Structured Streaming query:
   ``current`` pointer and quarantines the card column when the summed count is
   zero, which is the table-wide copy decision of the batch job.
 
-Every write is a dynamic overwrite of the batch's own partition, so a
+Every write overwrites the batch's own folder, also when it has no rows, so a
 replayed batch replaces its rows instead of adding them twice. When a gate
-fails the handler raises, the stream stops with the error, and ``current``
-keeps pointing at the last batch that passed.
+fails the handler raises and the stream stops with the error. Each batch that
+passed leaves a mark of its own under ``current``, written last; the highest one
+counts, so the last good table stays readable whenever a batch is cut off.
 """
 
 from __future__ import annotations
@@ -77,11 +78,7 @@ def workbook_file_stream(spark: SparkSession, landing_dir: str, *,
 
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write ``df`` as partition ``batch_id`` of ``path``, replacing only that partition."""
-    (df.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id")
-     .parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def _batches(spark: SparkSession, path: str, until: int,
@@ -89,7 +86,10 @@ def _batches(spark: SparkSession, path: str, until: int,
     """Partitions ``since <= batch_id <= until`` of ``path`` (batch_id dropped), if any."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # A first write that was cut off leaves a folder without data files.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     cond = F.col("batch_id") <= until
     if since is not None:
@@ -116,6 +116,10 @@ class PublishCleanedWorkbooks:
     def cleaned_path(self) -> str:
         return f"{self.output_dir}/cleaned"
 
+    @property
+    def current_path(self) -> str:
+        return f"{self.output_dir}/current"
+
     @property
     def card_path(self) -> str:
         return f"{self.output_dir}/card_differences"
@@ -161,8 +165,8 @@ class PublishCleanedWorkbooks:
                      self.cleaned_path)
         _write_batch(card_copy_flag(parsed).select("differing_rows"), batch_id,
                      self.card_path)
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1) \
-            .write.mode("overwrite").json(f"{self.output_dir}/current")
+        _write_batch(spark.range(1).select(F.lit(batch_id).alias("published")), batch_id,
+                     self.current_path)
 
 
 def start_workbook_cleaning(files: DataFrame, output_dir: str, checkpoint_location: str, *,
@@ -187,11 +191,12 @@ def start_workbook_cleaning(files: DataFrame, output_dir: str, checkpoint_locati
 def published_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The cleaned table as of the last batch that passed the gates."""
     out = PublishCleanedWorkbooks(output_dir)
-    current = spark.read.json(f"{out.output_dir}/current").first()
-    if current is None:
+    marks = _batches(spark, out.current_path, 2**31 - 1)
+    last = marks.agg(F.max("published")).first()[0] if marks is not None else None
+    if last is None:
         raise FileNotFoundError(f"nothing published under {output_dir}")
-    cleaned = _batches(spark, out.cleaned_path, current.batch_id)
-    differing = _batches(spark, out.card_path, current.batch_id).agg(
+    cleaned = _batches(spark, out.cleaned_path, last)
+    differing = _batches(spark, out.card_path, last).agg(
         F.coalesce(F.sum("differing_rows"), F.lit(0)).alias("n"))
     is_copy = differing.select(F.col("n") == 0).scalar()
     return cleaned.withColumn("HasCrCard", F.when(~is_copy, F.col("HasCrCard")).cast("int"))

@@ -16,6 +16,7 @@ def test_typed_csv_roundtrip_keeps_awkward_text(spark, scratch):
     rows[0] = rows[0][:1] + ('O"Brien, Jr.\nthe second',) + rows[0][2:]
     rows[1] = rows[1][:1] + (" padded ",) + rows[1][2:]
     rows[2] = rows[2][:1] + (None,) + rows[2][2:]
+    rows[3] = rows[3][:1] + ("",) + rows[3][2:]
     df = spark.createDataFrame(rows, cfg.CLEANED_DDL)
     files.write_csv(df, f"{scratch}/cleaned")
     back = files.read_csv_typed(spark, f"{scratch}/cleaned", cfg.CLEANED_DDL)
@@ -40,6 +41,13 @@ def test_inferred_csv_reads_decimal_integers_and_tokens(spark, scratch):
                    (3000000000, 7, -1.0, None, 0)]
 
 
+def test_named_columns_keep_their_type(spark, scratch):
+    path = f"{scratch}/named"
+    files.write_document(spark, "Group,Balance\n1,10\n2,20\n", f"{path}/part-0.csv")
+    df = files.read_csv_inferred(spark, path, double_columns=("Balance",), text_columns=("Group",))
+    assert dict(df.dtypes) == {"Group": "string", "Balance": "double"}
+
+
 def test_json_document_is_indented_and_keeps_nulls(spark, scratch):
     record = {"source": "x", "missing_values": {"Age": 3}, "note": None,
               "geography_values": ["France", "Spain"]}

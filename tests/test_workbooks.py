@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import os
+import re
+import zipfile
 
 import pytest
 
@@ -115,6 +118,21 @@ def test_stream_stops_on_gate_failure_and_keeps_last_table(spark, scratch):
     with pytest.raises(Exception, match="customer_unique_key"):
         run_available(spark, landing, output, checkpoint)
     assert {r.CustomerId for r in published_table(spark, output).collect()} == {1, 2, 3}
+    # The file is replaced by one that only repeats a known row; the stream goes on.
+    land(landing, "b.xlsx", workbook(customers_of([1]), accounts_of([1])), 1_700_000_100)
+    land(landing, "c.xlsx", workbook(customers_of([4]), accounts_of([4])), 1_700_000_200)
+    run_available(spark, landing, output, checkpoint)
+    assert {r.CustomerId for r in published_table(spark, output).collect()} == {1, 2, 3, 4}
+
+
+def test_rows_without_number_are_counted():
+    plain = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook(customers_of([1, 2]), accounts_of([1, 2])))) as z, \
+            zipfile.ZipFile(plain, "w") as out:
+        for name in z.namelist():
+            out.writestr(name, re.sub(rb'<row r="\d+">', b"<row>", z.read(name)))
+    rows = parse_workbook(plain.getvalue(), "a", (cfg.CUSTOMER_SHEET,), frozenset())
+    assert [r[0] for r in rows[cfg.CUSTOMER_SHEET]] == [2, 3]
 
 
 def stream_dirs(scratch):
