@@ -77,13 +77,16 @@ def _measures(docs: DataFrame) -> DataFrame:
     n_words = F.size("words").cast("long")
     rows = rows.select("*", F.regexp_replace("no_upper", r"[.,;:'-]+", "").alias("no_stops"), listed.alias("listed"))
     found = F.transform("listed", lambda w: F.size("common") - F.size(F.array_remove("common", w)))
+    # Columns of their own, as the shares read each several times.
+    rows = rows.select("*", found.cast("array<long>").alias("found"), F.array(*characters.values()).alias("character_counts"))
+    rows = rows.select("*", F.concat("found", F.array(n_words - _sum(F.col("found")))).alias("common_counts"))
     return rows.select(
         "doc_id", "row_key", "lang", n_words.alias("n_words"), (length("text") - characters["space"]).alias("word_chars"),
         characters["symbol"].alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        _shares(F.array(*characters.values())).alias("characters"),
-        _shares(F.concat(found.cast("array<long>"), F.array(n_words - _sum(found)))).alias("common"))
+        _shares(F.col("character_counts")).alias("characters"),
+        _shares(F.col("common_counts")).alias("common"))
 
 
 def _sum(values: Column) -> Column:
