@@ -32,6 +32,8 @@ MIN_WORDS_CHARACTERS = 80
 MAX_CHARACTER_DISTANCE = 0.19
 MIN_WORDS_COMMON = 100
 MAX_COMMON_DISTANCE = 0.25
+#: Parts into which the rows of each language are split when they meet its reference.
+PARTS_PER_LANGUAGE = 256
 
 
 def _row_key() -> Column:
@@ -119,7 +121,10 @@ def _references(rows: DataFrame) -> DataFrame:
 def _judged(docs: DataFrame) -> DataFrame:
     """The columns of ``judged``, and row_key."""
     rows = checkpointed(_measures(docs))
-    rows = rows.join(_references(rows), "lang", "left")
+    # Most documents may share a language, so its rows are dealt over several tasks.
+    references = _references(rows).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS_PER_LANGUAGE - 1).cast("long"))))
+    rows = (rows.withColumn("part", F.monotonically_increasing_id() % PARTS_PER_LANGUAGE)
+            .join(references, ["lang", "part"], "left"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     distance = lambda bins, least: F.when(F.col("n_words") >= least, jensen_shannon(F.col(bins), F.col(f"usual_{bins}")))
     rows = rows.select("doc_id", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
