@@ -1,17 +1,18 @@
-"""Licence notices in documents: which paragraphs grant or withhold rights, and under which licence.
-
-A paragraph is a line. A logistic regression over hashed word n-grams gives each one a
-probability for every licence family. It is trained on notices as they are commonly
-written, on mutilated copies of them, and on a bounded sample of ordinary paragraphs.
-A short notice in the midst of a long line of prose can be missed.
-A paragraph that looks like a notice is compared with the family's own notices; if it
-shares too little with them, or the family isn't clear, the family is unknown.
+"""Licence notices in documents: which passages grant or withhold rights, and under which licence.
+
+A paragraph is a line. A logistic regression over hashed word n-grams gives stretches of
+it a probability for every licence family. The stretches overlap and are about as long as
+notices are, so that a notice is found however much other text its line has.
+The regression is trained on notices as they are commonly written, on mutilated copies of
+them, and on a bounded sample of ordinary text. A stretch that looks like a notice is
+compared with the notices of its family; if it shares too little with them, the family is unknown.
 """
 
 from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,14 +45,25 @@ NOTICES = {
     "reserved": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved.",
                  "No part of this publication may be reproduced without the prior written permission of the publisher."],
 }
+#: Ordinary sentences with words that notices have too.
+NO_NOTICES = ["She renewed her driving licence at the town hall last week.", "The restaurant lost its liquor license after the inspection.",
+              "The software is provided by the company to all of its customers.", "He asked for permission to leave the room before the end.",
+              "The court ruled that the rights of the workers had been ignored.", "A license is required for fishing in this part of the river.",
+              "The table in the corner was reserved for the authors of the book.", "The terms of the agreement were made public in the spring.",
+              "The warranty covers repairs for two years from the day of purchase.", "They discussed copyright law and free software in the afternoon.",
+              "The new version of the program is available for all systems.", "The city distributed free copies of the map to any person who asked."]
 FAMILIES = ["none", *NOTICES]
 #: At most so many documents, of at most so many characters each, give ordinary paragraphs.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARACTERS = 20_000
 COPIES = 60
-SLOTS = 1 << 18
+#: Words in the stretches that are looked at, each a quarter of its length after the one before.
+LENGTHS = (4, 8, 16, 32)
+#: Words whose stretches are looked at together.
+WORDS_AT_ONCE = 1 << 15
+SLOTS = 1 << 20
 LONGEST_GRAM = 3
-#: Share of paragraphs that are notices, far lower in documents than among the training ones.
+#: Share of stretches that are notices, far lower in documents than among the training ones.
 NOTICE_SHARE = 0.05
 #: Least probability of being a notice at all; least share of a known notice's word pairs
 #: to be reported, and to be taken for that notice's family.
@@ -61,17 +73,36 @@ MIN_LIKENESS = 0.6
 PUNCTUATION = b""".,;:()"'!?"""
 
 
-def features(paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of all word n-grams of the paragraphs, and the paragraph of each. Case and punctuation don't count."""
-    words, counts = word_hashes([p.lower().translate(None, PUNCTUATION) for p in paragraphs])
-    owner = np.repeat(np.arange(len(counts)), counts)
-    slots, owners, gram = [words % np.uint64(SLOTS)], [owner], words
+def hashed(paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the paragraphs' words, and the number of words of each. Case and punctuation don't count."""
+    return word_hashes([p.lower().translate(None, PUNCTUATION) for p in paragraphs])
+
+
+def gram_slots(words: np.ndarray) -> Iterator[np.ndarray]:
+    """For n from 1 to LONGEST_GRAM, the slots of all n words in a row."""
+    gram = words
+    yield (gram % np.uint64(SLOTS)).astype(np.int64)
     for n in range(1, LONGEST_GRAM):
         gram = mix(gram[:-1] * np.uint64(7) + words[n:])
-        inside = owner[:-n] == owner[n:]
-        slots.append(gram[inside] % np.uint64(SLOTS))
-        owners.append(owner[n:][inside])
-    return np.concatenate(slots).astype(np.int64), np.concatenate(owners)
+        yield (gram % np.uint64(SLOTS)).astype(np.int64)
+
+
+def stretches(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of LENGTHS: paragraph, first word and end of all stretches, in order.
+
+    ``counts`` are the words of each paragraph. Words are numbered through all of them. One
+    no longer than the greatest length is also a stretch as a whole.
+    """
+    begins = np.cumsum(counts) - counts
+    for shorter, length in zip((0, *LENGTHS), LENGTHS):
+        own = np.flatnonzero(counts > shorter)
+        step = length // 4
+        spare = np.maximum(counts[own] - length, 0)
+        number = -(-spare // step) + 1
+        owner = np.repeat(own, number)
+        turn = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
+        first = begins[owner] + np.minimum(turn * step, np.repeat(spare, number))
+        yield owner, first, np.minimum(first + length, begins[owner] + counts[owner])
 
 
 class Classifier:
@@ -81,40 +112,99 @@ class Classifier:
         held_out = np.random.default_rng(seed).random(len(paragraphs)) < 0.2
         self.weights = np.zeros((SLOTS, len(FAMILIES)), dtype=np.float32)
         self.bias = np.zeros(len(FAMILIES), dtype=np.float32)
-        self.temperature = 1.0
-        slots, owner = features(paragraphs)
-        used, column = np.unique(slots, return_inverse=True)
+        self.temperature, self.shift = 1.0, 0.0
+        words, counts = hashed(paragraphs)
+        of_word = np.repeat(np.arange(len(counts)), counts)
+        slots, owner = [], []
+        for n, found in enumerate(gram_slots(words)):
+            inside = of_word[:len(of_word) - n] == of_word[n:]
+            slots.append(found[inside])
+            owner.append(of_word[n:][inside])
+        used, column, times = np.unique(np.concatenate(slots), return_inverse=True, return_counts=True)
+        # What was seen once says nothing about other texts.
+        kept = times > 1
+        again = kept[column]
+        used, column = used[kept], (np.cumsum(kept) - 1)[column[again]]
         truth = np.eye(len(FAMILIES))[families]
         weights, bias = np.zeros((len(used), len(FAMILIES))), np.zeros(len(FAMILIES))
+        owner = np.concatenate(owner)[again]
         learn = (~held_out)[owner]
         rows, columns = owner[learn], column[learn]
-        scale = np.zeros_like(weights)
+        by_row, by_column = grouped(rows, columns), grouped(columns, rows)
+        scale, bias_scale = np.zeros_like(weights), np.zeros_like(bias)
         for _ in range(150):
-            logits = np.stack([np.bincount(rows, weights[columns, k], len(paragraphs)) for k in range(len(FAMILIES))], axis=1) + bias
+            logits = totals(weights, *by_row, len(paragraphs)) + bias
             error = (softmax(logits) - truth) * (~held_out)[:, None]
-            slope = np.stack([np.bincount(columns, error[rows, k], len(used)) for k in range(len(FAMILIES))], axis=1) + 0.01 * weights
+            slope = totals(error, *by_column, len(used)) + 0.01 * weights
             scale += slope ** 2
             weights -= 0.3 * slope / np.sqrt(scale + 1e-6)
-            bias -= 0.5 * error.mean(axis=0)
+            slope = error.sum(axis=0)
+            bias_scale += slope ** 2
+            bias -= 0.3 * slope / np.sqrt(bias_scale + 1e-6)
         self.weights[used], self.bias[:] = weights, bias
         if held_out.any():
-            logits, rows = self.logits(paragraphs)[held_out], truth[held_out]
+            ends = np.cumsum(counts)
+            logits, rows = self.logits(self.sums(words), ends - counts, ends)[held_out], truth[held_out]
             loss = {t: -np.log((softmax(logits / t) * rows).sum(axis=1) + 1e-12).mean() for t in (0.5, 0.7, 1, 1.4, 2, 3, 4)}
             self.temperature = min(loss, key=loss.get)
         trained = min(max((families > 0).mean(), NOTICE_SHARE), 0.99)
         self.shift = np.log((1 - NOTICE_SHARE) / (1 - trained)) - np.log(NOTICE_SHARE / trained)
 
-    def logits(self, paragraphs: list[bytes]) -> np.ndarray:
-        slots, owner = features(paragraphs)
-        total = np.tile(self.bias.astype(float), (len(paragraphs), 1))
-        for k in range(len(FAMILIES)):
-            total[:, k] += np.bincount(owner, self.weights[:, k][slots], len(paragraphs))
+    def sums(self, words: np.ndarray) -> list[np.ndarray]:
+        """For n from 1 to LONGEST_GRAM, the running sum of the weights of all n words in a row; each counts at its last word."""
+        found = []
+        for n, slots in enumerate(gram_slots(words)):
+            found.append(np.zeros((len(words) + 1, len(FAMILIES))))
+            np.cumsum(self.weights[slots], axis=0, dtype=float, out=found[-1][n + 1:])
+        return found
+
+    def logits(self, sums: list[np.ndarray], first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """For each stretch [first, end) of the words behind ``sums``, the weights of all n-grams within it."""
+        total = np.tile(self.bias.astype(float), (len(first), 1))
+        for n, own in enumerate(sums):
+            total += own[end]
+            total -= own[np.minimum(first + n, end)]
         return total
 
-    def probabilities(self, paragraphs: list[bytes]) -> np.ndarray:
-        logits = self.logits(paragraphs) / self.temperature
-        logits[:, 0] += self.shift
-        return softmax(logits)
+    def once(self, words: np.ndarray) -> np.ndarray:
+        """Probabilities of one stretch if repeated n-grams count once, so that a word said over and over is no notice."""
+        logits = (self.bias + self.weights[np.unique(np.concatenate(list(gram_slots(words))))].sum(axis=0, dtype=float)) / self.temperature
+        logits[0] += self.shift
+        return softmax(logits[None])[0]
+
+    def found(self, paragraphs: list[bytes]) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """Paragraph, first word, end and probabilities of every stretch that looks like a notice, words numbered by paragraph."""
+        words, counts = hashed(paragraphs)
+        begins = np.cumsum(counts) - counts
+        by_length = list(stretches(counts))
+        for begin in range(0, len(words), WORDS_AT_ONCE):
+            sums = self.sums(words[begin:begin + WORDS_AT_ONCE + max(LENGTHS)])
+            for owner, first, end in by_length:
+                some = slice(*np.searchsorted(first, (begin, begin + WORDS_AT_ONCE)))
+                logits = self.logits(sums, first[some] - begin, end[some] - begin) / self.temperature
+                logits[:, 0] += self.shift
+                # The others together are at most so many times the greatest of them.
+                may = np.flatnonzero(logits[:, 1:].max(axis=1, initial=-np.inf) + np.log(len(FAMILIES) / MIN_NOTICE) >= logits[:, 0])
+                likely = may[1 - softmax(logits[may])[:, 0] >= MIN_NOTICE] + some.start
+                for k in likely:
+                    own = self.once(words[first[k]:end[k]])
+                    if 1 - own[0] >= MIN_NOTICE:
+                        yield int(owner[k]), int(first[k] - begins[owner[k]]), int(end[k] - begins[owner[k]]), own
+
+
+def grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys, where the values of each begin, and all values in order of their keys."""
+    order = np.argsort(keys, kind="stable")
+    found, begins = np.unique(keys[order], return_index=True)
+    return found, begins, values[order]
+
+
+def totals(rows: np.ndarray, keys: np.ndarray, begins: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` keys, the sum of the rows that its values name."""
+    found = np.zeros((n, rows.shape[1]))
+    if len(keys):
+        found[keys] = np.add.reduceat(rows[values], begins, axis=0)
+    return found
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -127,37 +217,107 @@ def word_pairs(paragraph: bytes) -> set[tuple[bytes, ...]]:
     return set(zip(words, words[1:]))
 
 
+@cache
+def known_pairs(family: str) -> list[set[tuple[bytes, ...]]]:
+    return [word_pairs(n.encode()) for n in NOTICES[family]]
+
+
+@cache
+def notice_words() -> set[bytes]:
+    """Words of four letters or more that notices are written with."""
+    known = " ".join(n for own in NOTICES.values() for n in own)
+    return {w for w in known.encode().lower().translate(None, PUNCTUATION).split() if len(w) > 3}
+
+
 def likeness(paragraph: bytes, family: str) -> float:
     """The largest share of a family's notice whose word pairs the paragraph has."""
     own = word_pairs(paragraph)
-    return max(len(own & pairs) / len(pairs) for pairs in (word_pairs(n.encode()) for n in NOTICES[family]))
+    return max(len(own & pairs) / len(pairs) for pairs in known_pairs(family) if pairs)
 
 
 def train(docs: DataFrame) -> Classifier:
-    """A classifier whose ordinary paragraphs come from a sample of ``docs`` (text), chosen by hash."""
+    """A classifier whose ordinary text comes from a sample of ``docs`` (text), chosen by hash."""
     sample = (docs.select("text").where(F.length("text").between(1, SAMPLE_CHARACTERS))
               .orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect())
-    ordinary = list(dict.fromkeys(line.encode() for r in sample for line in r.text.split("\n") if line.strip()))
-    ordinary = [p for p in ordinary if max(likeness(p, f) for f in NOTICES) < 0.5]
     draw = random.Random(1)
-    texts, families = list(ordinary), [0] * len(ordinary)
+    ordinary = []
+    for line in dict.fromkeys(line.encode() for r in sample for line in r.text.split("\n")):
+        words = line.split()
+        while words:
+            length = draw.choice(LENGTHS)
+            ordinary.append(b" ".join(words[:length]))
+            words = words[length:]
+    ordinary = [p for p in dict.fromkeys(ordinary) if max(likeness(p, f) for f in NOTICES) < 0.5]
+    plain = [n.encode() for n in NO_NOTICES]
+    # Words never seen before are no sign of a notice: without any known word, a text is ordinary.
+    texts = ordinary + plain * (COPIES // 4) + [b""] * (COPIES + len(ordinary) // 10)
+    families = [0] * len(texts)
+    around = [p.split() for p in ordinary + plain]
     for number, family in enumerate(NOTICES, 1):
         for notice in NOTICES[family]:
-            words = notice.encode().split()
             for _ in range(COPIES):
+                words = notice.encode().split()
                 kept = [w for w in words if draw.random() > 0.1] or words
-                around = draw.choice(ordinary).split() if ordinary and draw.random() < 0.5 else []
-                texts.append(b" ".join(around[:draw.randint(4, 16)] + kept))
+                if draw.random() < 0.5:
+                    # As much other text as the shortest stretch that holds the notice can have.
+                    room = draw.randint(0, max(0, next((n for n in LENGTHS if n * 3 // 4 >= len(kept)), LENGTHS[-1]) - len(kept)))
+                    before = draw.randint(0, room)
+                    kept = draw.choice(around)[:before] + kept + draw.choice(around)[:room - before]
+                texts.append(b" ".join(kept))
                 families.append(number)
     return Classifier(texts, np.array(families))
 
 
+def spoken(paragraph: bytes) -> list[bytes]:
+    """The paragraph's words as written, without those that are only punctuation."""
+    return [w for w in paragraph.split() if w.translate(None, PUNCTUATION)]
+
+
+def passages(paragraphs: list[bytes], classifier: Classifier) -> Iterator[tuple[int, str, float, float, bytes]]:
+    """Paragraph, family, probability, likeness and text of each notice, in order.
+
+    Overlapping stretches that look like notices are one passage. It has one notice for each
+    family that is sure, or else one of unknown family. The text of a notice is its
+    paragraph, or the stretch if the paragraph is longer than any stretch.
+    """
+    hits = []
+    split = -1
+    for hit in sorted(classifier.found(paragraphs), key=lambda hit: hit[:3]):
+        if hit[0] != split:
+            split, words = hit[0], spoken(paragraphs[hit[0]])
+        # Other words can have the slots of a notice's by chance.
+        related = likeness(b" ".join(words[hit[1]:hit[2]]), FAMILIES[1 + int(np.argmax(hit[3][1:]))]) >= MIN_RELATED
+        if related and not notice_words().isdisjoint(b" ".join(words[hit[1]:hit[2]]).lower().translate(None, PUNCTUATION).split()):
+            hits.append((*hit, words))
+    at = 0
+    while at < len(hits):
+        paragraph, _, reach, _, words = hits[at]
+        rated = []
+        while at < len(hits) and hits[at][0] == paragraph and (not rated or hits[at][1] < reach):
+            _, first, end, shares, _ = hits[at]
+            best = 1 + int(np.argmax(shares[1:]))
+            text = b" ".join(words[first:end])
+            like = likeness(text, FAMILIES[best])
+            sure = like >= MIN_LIKENESS and shares[best] >= MIN_NOTICE * (1 - shares[0])
+            rated.append((sure, like, float(shares[best]), first, end, FAMILIES[best] if sure else "unknown", float(1 - shares[0]), text))
+            reach = max(reach, end)
+            at += 1
+        taken: list[tuple] = []
+        for hit in sorted(rated, key=lambda hit: hit[:3], reverse=True):
+            sure, _, _, first, end, family, _, _ = hit
+            apart = all(family != t[5] and 4 * (min(end, t[4]) - max(first, t[3])) <= end - first for t in taken)
+            if not taken or sure and apart:
+                taken.append(hit)
+        for _, like, _, _, _, family, probability, text in sorted(taken, key=lambda hit: hit[3]):
+            yield paragraph, family, probability, like, paragraphs[paragraph] if len(words) <= max(LENGTHS) else text
+
+
 def notices(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """One row for each paragraph of ``docs`` (doc_id, text) that is a licence notice.
+    """One row for each licence notice in ``docs`` (doc_id, text).
 
     doc_id, paragraph (its line, from 0), family (or "unknown"), probability that it is a
-    notice, likeness to the nearest notice of the likeliest family, and the paragraph's
-    text. Documents without a notice, and null or empty texts, give no row. Rows with
+    notice, likeness to the nearest notice of the likeliest family, and its text as by
+    ``passages``. Documents without a notice, and null or empty texts, give no row. Rows with
     null or repeated doc_ids are scanned like others.
     """
     sent = docs.sparkSession.sparkContext.broadcast(classifier)  # SLOTS weights for each family
@@ -170,16 +330,9 @@ def notices(docs: DataFrame, classifier: Classifier) -> DataFrame:
                 lines = [t.split(b"\n") for t in some]
                 flat = [line for own in lines for line in own]
                 first = np.cumsum([0, *map(len, lines)])
-                shares = model.probabilities(flat)
-                for i in np.flatnonzero(1 - shares[:, 0] >= MIN_NOTICE):
+                for i, family, probability, like, notice in passages(flat, model):
                     text = int(np.searchsorted(first, i, side="right")) - 1
-                    best = 1 + int(np.argmax(shares[i, 1:]))
-                    like = likeness(flat[i], FAMILIES[best])
-                    if like < MIN_RELATED:
-                        continue
-                    sure = like >= MIN_LIKENESS and shares[i, best] >= MIN_NOTICE * (1 - shares[i, 0])
-                    found.append((ids[at + text].as_py(), int(i - first[text]), FAMILIES[best] if sure else "unknown",
-                                  float(1 - shares[i, 0]), like, flat[i].decode("utf-8", "replace")))
+                    found.append((ids[at + text].as_py(), int(i - first[text]), family, probability, like, notice.decode("utf-8", "replace")))
                 at += len(some)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)

@@ -20,6 +20,29 @@ def test_finds_notices_and_leaves_prose_alone(documents):
     assert not {i for i in got if i is not None and (i < 1000 or i in (2003, 2004, 2005))}
 
 
+def test_finds_notices_inside_long_lines(documents):
+    classifier = licenses.train(documents([(i, prose(i, 80)) for i in range(100)]))
+    rows, want = [], {}
+    for n in (20, 200, 2000):
+        for family, own in licenses.NOTICES.items():
+            for notice in own:
+                want[len(rows)] = [family]
+                rows.append((len(rows), f"{prose(500 + len(rows), n // 2)} {notice} {prose(900 + len(rows), n // 2)}"))
+    want[len(rows)] = ["mit", "apache"]
+    rows.append((len(rows), f"{prose(7, 90)} Released under the MIT License. {prose(8, 90)} Licensed under the Apache License, Version 2.0."))
+    got = {i: [] for i in want}
+    for r in licenses.notices(documents(rows), classifier).collect():
+        assert r.paragraph == 0
+        got[r.doc_id].append(r.family)
+    assert got == want
+
+
+def test_a_repeated_word_is_no_notice(documents):
+    classifier = licenses.train(documents([(i, prose(i, 80)) for i in range(100)]))
+    rows = [(i, f"{word} " * 100) for i, word in enumerate(["software", "mit", "version", "the", "under"])]
+    assert licenses.notices(documents(rows), classifier).count() == 0
+
+
 def test_unlike_notices_are_unknown():
     assert licenses.likeness(b"Licensed under the Foo Bar License of the Town.", "apache") < licenses.MIN_LIKENESS
     assert licenses.likeness(b"released UNDER the MIT license", "mit") == 1
