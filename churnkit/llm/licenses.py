@@ -4,13 +4,15 @@ A paragraph is a line. A logistic regression over hashed word n-grams gives stre
 it a probability for every licence family. The stretches overlap and are about as long as
 notices are, so that a notice is found however much other text its line has.
 The regression is trained on notices as they are commonly written, on mutilated copies of
-them, and on a bounded sample of ordinary text. A stretch that looks like a notice is
-compared with the notices of its family; if it shares too little with them, the family is unknown.
+them, and on a bounded sample of ordinary text. Notices of licences outside the listed
+families are a class of their own, unknown. A stretch that looks like a notice is compared
+with the notices of its family; if it shares too little with them, the family is unknown too.
 """
 
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -44,7 +46,28 @@ NOTICES = {
                                        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "reserved": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved.",
                  "No part of this publication may be reproduced without the prior written permission of the publisher."],
+    "unknown": ["This software is provided 'as-is', without any express or implied warranty.",
+                "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+                "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+                "Distributed under the Boost Software License, Version 1.0.",
+                "You may redistribute this package under the terms of the Artistic License 2.0.",
+                "This is free and unencumbered software released into the public domain.",
+                "Licensed under the EUPL, Version 1.2 or later.",
+                "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+                "This database is made available under the Open Database License.",
+                "Contains public sector information licensed under the Open Government Licence v3.0.",
+                "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",
+                "Use of this software is subject to the terms of the end user license agreement.",
+                "This program is distributed without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose.",
+                "You are free to copy, share and adapt this text as long as this notice is kept.",
+                "SPDX-License-Identifier: ISC"],
 }
+#: Notices of any other licence; its name goes into the braces.
+ANY_LICENCE = ["Licensed under the {} License.", "Released under the {} License, version 2.", "This work is licensed under the terms of the {} licence.",
+               "This software is distributed under the {} Public License.", "The data is available under the {} licence.",
+               "This file is made available under the terms of the {} License, version 1.0.", "Licensed under {} v3.", "Licensed under the {}.", "The code is released under the {} License.",
+               "Covered by the {} License, version 1.1.", "It may be redistributed under the same terms as {} itself.", "SPDX-License-Identifier: {}"]
 #: Ordinary sentences with words that notices have too.
 NO_NOTICES = ["She renewed her driving licence at the town hall last week.", "The restaurant lost its liquor license after the inspection.",
               "The software is provided by the company to all of its customers.", "He asked for permission to leave the room before the end.",
@@ -52,6 +75,9 @@ NO_NOTICES = ["She renewed her driving licence at the town hall last week.", "Th
               "The table in the corner was reserved for the authors of the book.", "The terms of the agreement were made public in the spring.",
               "The warranty covers repairs for two years from the day of purchase.", "They discussed copyright law and free software in the afternoon.",
               "The new version of the program is available for all systems.", "The city distributed free copies of the map to any person who asked."]
+#: Text with such wording may be a notice that no list has, so it isn't learned as ordinary.
+MAYBE_NOTICE = re.compile(rb"licen[cs]ed under|under (the|a|an) [^.]{0,80}licen[cs]e|licen[cs]e-identifier|rights reserved|permission (is|to use)"
+                          rb"|as[- ]is\W|implied warrant|public domain|(re)?distributed under|may not be (copied|reproduced)", re.I)
 FAMILIES = ["none", *NOTICES]
 #: At most so many documents, of at most so many characters each, give ordinary paragraphs.
 SAMPLE_DOCUMENTS = 400
@@ -66,9 +92,8 @@ LONGEST_GRAM = 3
 #: Share of stretches that are notices, far lower in documents than among the training ones.
 NOTICE_SHARE = 0.05
 #: Least probability of being a notice at all; least share of a known notice's word pairs
-#: to be reported, and to be taken for that notice's family.
+#: to be taken for that notice's family.
 MIN_NOTICE = 0.5
-MIN_RELATED = 0.2
 MIN_LIKENESS = 0.6
 PUNCTUATION = b""".,;:()"'!?"""
 
@@ -225,7 +250,7 @@ def known_pairs(family: str) -> list[set[tuple[bytes, ...]]]:
 @cache
 def notice_words() -> set[bytes]:
     """Words of four letters or more that notices are written with."""
-    known = " ".join(n for own in NOTICES.values() for n in own)
+    known = " ".join([*(n for own in NOTICES.values() for n in own), *ANY_LICENCE])
     return {w for w in known.encode().lower().translate(None, PUNCTUATION).split() if len(w) > 3}
 
 
@@ -247,16 +272,17 @@ def train(docs: DataFrame) -> Classifier:
             length = draw.choice(LENGTHS)
             ordinary.append(b" ".join(words[:length]))
             words = words[length:]
-    ordinary = [p for p in dict.fromkeys(ordinary) if max(likeness(p, f) for f in NOTICES) < 0.5]
+    ordinary = [p for p in dict.fromkeys(ordinary) if not MAYBE_NOTICE.search(p) and max(likeness(p, f) for f in NOTICES) < 0.5]
     plain = [n.encode() for n in NO_NOTICES]
     # Words never seen before are no sign of a notice: without any known word, a text is ordinary.
     texts = ordinary + plain * (COPIES // 4) + [b""] * (COPIES + len(ordinary) // 10)
     families = [0] * len(texts)
     around = [p.split() for p in ordinary + plain]
+    name = lambda: " ".join("".join(draw.choices("abcdefghijklmnoprstuvwz", k=draw.randint(3, 9))) for _ in range(draw.randint(1, 3)))
     for number, family in enumerate(NOTICES, 1):
-        for notice in NOTICES[family]:
+        for notice in NOTICES[family] + (ANY_LICENCE if family == "unknown" else []):
             for _ in range(COPIES):
-                words = notice.encode().split()
+                words = notice.replace("{}", name()).encode().split()
                 kept = [w for w in words if draw.random() > 0.1] or words
                 if draw.random() < 0.5:
                     # As much other text as the shortest stretch that holds the notice can have.
@@ -286,8 +312,7 @@ def passages(paragraphs: list[bytes], classifier: Classifier) -> Iterator[tuple[
         if hit[0] != split:
             split, words = hit[0], spoken(paragraphs[hit[0]])
         # Other words can have the slots of a notice's by chance.
-        related = likeness(b" ".join(words[hit[1]:hit[2]]), FAMILIES[1 + int(np.argmax(hit[3][1:]))]) >= MIN_RELATED
-        if related and not notice_words().isdisjoint(b" ".join(words[hit[1]:hit[2]]).lower().translate(None, PUNCTUATION).split()):
+        if not notice_words().isdisjoint(b" ".join(words[hit[1]:hit[2]]).lower().translate(None, PUNCTUATION).split()):
             hits.append((*hit, words))
     at = 0
     while at < len(hits):
@@ -298,7 +323,7 @@ def passages(paragraphs: list[bytes], classifier: Classifier) -> Iterator[tuple[
             best = 1 + int(np.argmax(shares[1:]))
             text = b" ".join(words[first:end])
             like = likeness(text, FAMILIES[best])
-            sure = like >= MIN_LIKENESS and shares[best] >= MIN_NOTICE * (1 - shares[0])
+            sure = FAMILIES[best] != "unknown" and like >= MIN_LIKENESS and shares[best] >= MIN_NOTICE * (1 - shares[0])
             rated.append((sure, like, float(shares[best]), first, end, FAMILIES[best] if sure else "unknown", float(1 - shares[0]), text))
             reach = max(reach, end)
             at += 1

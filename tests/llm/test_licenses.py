@@ -37,6 +37,15 @@ def test_finds_notices_inside_long_lines(documents):
     assert got == want
 
 
+def test_notices_of_other_licences_are_unknown(documents):
+    """Also if the sample of ordinary text holds such notices."""
+    others = ["This software is provided 'as-is', without any express or implied warranty.",
+              "Distributed under the terms of the Academic Free License, version 3.0."]
+    classifier = licenses.train(documents([(i, f"{prose(i, 80)}\n{others[i % 2]}") for i in range(100)]))
+    rows = [(0, others[0]), (1, others[1]), (2, f"{prose(200, 100)} {others[0]} {prose(201, 100)}"), (3, prose(202, 200))]
+    assert {r.doc_id: r.family for r in licenses.notices(documents(rows), classifier).collect()} == dict.fromkeys((0, 1, 2), "unknown")
+
+
 def test_a_repeated_word_is_no_notice(documents):
     classifier = licenses.train(documents([(i, prose(i, 80)) for i in range(100)]))
     rows = [(i, f"{word} " * 100) for i, word in enumerate(["software", "mit", "version", "the", "under"])]
