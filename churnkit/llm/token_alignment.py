@@ -27,6 +27,8 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PAIRS_AT_ONCE = 1 << 22
 #: Bytes of text that are aligned together.
 BLOCK_BYTES = 1 << 19
+#: How the byte-level vocabulary cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A group's ids are joined by the first mark, its two sides by the second, groups by the third.
 MARKS = (",", "|", ";")
 
@@ -37,17 +39,18 @@ class _Tokenizers:
     """Both vocabularies, with the bytes of every id."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.bytewise = Tokenizer.from_file(byte_path)
-        self.bytewise.encode_special_tokens = True
+        vocabulary = Tokenizer.from_file(byte_path)
         self.pieces = SentencePieceProcessor(model_file=piece_path)
         # Byte-level vocabularies write printable bytes as themselves, the others as characters from U+0100 on, in order.
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         byte_of = {chr(b): b for b in shown} | {chr(0x100 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
-        self.a_bytes = [bytes(byte_of[c] for c in self.bytewise.id_to_token(i)) for i in range(self.bytewise.get_vocab_size())]
+        self.a_bytes = [bytes(byte_of[c] for c in vocabulary.id_to_token(i)) for i in range(vocabulary.get_vocab_size(with_added_tokens=False))]
+        # Merges are numbered in the order in which they apply.
+        self.bytewise = Encoding("bytes", pat_str=SPLIT, mergeable_ranks={b: i for i, b in enumerate(self.a_bytes)}, special_tokens={})
         ids = range(self.pieces.get_piece_size())
         self.b_bytes = [bytes([int(self.pieces.id_to_piece(i)[3:-1], 16)]) if self.pieces.is_byte(i)
                         else self.pieces.id_to_piece(i).replace("▁", " ").encode() for i in ids]
@@ -56,8 +59,7 @@ class _Tokenizers:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text in both vocabularies; none where their bytes don't give the text, after a space, again."""
-        a_ids = [e.ids for e in self.bytewise.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-        for text, a, b in zip(texts, a_ids, self.pieces.encode(texts, num_threads=1)):
+        for text, a, b in zip(texts, (self.bytewise.encode_ordinary(f" {t}") for t in texts), self.pieces.encode(texts, num_threads=1)):
             whole = b" " + text.encode()
             if not text or b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole:
                 a = b = []
@@ -83,9 +85,11 @@ def _aligned(tokenizers: _Tokenizers, texts: list[str]) -> Iterator[tuple]:
     n_a, n_b = ([len(pair[side]) for pair in encoded] for side in (0, 1))
     # The texts stand one after the other; at the end of each, tokens of both sides end.
     a_ends, b_ends = np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b])
-    ends = np.union1d(a_ends, b_ends)
+    # Both ascend, so sorting only has to merge them; ends that both have stand twice.
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    twice = np.diff(ends, prepend=-1) == 0
+    cuts, ends = ends[twice], ends[~twice]
     links = (a[np.searchsorted(a_ends, ends)] * len(tokenizers.b_bytes) + b[np.searchsorted(b_ends, ends)]).astype(np.uint32)
-    cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
     # Written out, a group's A ids come before its B ids, and a mark follows each id.
     a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
     a_place = np.arange(len(a)) + np.searchsorted(b_group, a_group)
