@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.shared import checkpointed, small_batches, table
+from churnkit.llm.shared import checkpointed, looked_up, small_batches, table
 
 #: Pages of each host that the others are compared with.
 PATTERNS = 3
@@ -74,6 +74,7 @@ class _Page(HTMLParser):
         self.root = Node("page")
         # Open elements: tag, its node if it has one.
         self.open: list[tuple[str, Node | None]] = [("", self.root)]
+        self.open_tags: Counter = Counter()
         self.nodes = [self.root]
         self.unread = 0
         self.text: list[str] = []
@@ -140,6 +141,7 @@ class _Page(HTMLParser):
                 if role in ("article", "main") and not node.aside:
                     self.keep_open_nodes()
         self.open.append((tag, node))
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         # HTML ignores the slash of elements such as <div/>.
@@ -153,11 +155,14 @@ class _Page(HTMLParser):
 
     def end_first(self, tags: frozenset, within: frozenset) -> None:
         """Close the innermost open element with one of the tags, and all in it, unless one of ``within`` comes first."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] in tags:
                 self.end_block()
                 self.heading = self.in_link = False
-                for _, node in self.open[depth:]:
+                for tag, node in self.open[depth:]:
+                    self.open_tags[tag] -= 1
                     if node is not None:
                         self.nodes.pop()
                     elif self.unread:
@@ -305,7 +310,7 @@ def _patterns(pages: DataFrame) -> DataFrame:
     named = pages.where("host <> '' and page_id is not null")
     picks = named.groupBy("host").agg(F.array(*(F.min(F.struct(F.xxhash64(F.lit(k), "page_id").alias("order"), F.col("page_id").alias("pick"))).pick
                                                 for k in range(PATTERNS))).alias("picks"))
-    picks = picks.select("host", F.explode(F.array_distinct("picks")).alias("page_id"))
+    picks = looked_up(picks.select("host", F.explode(F.array_distinct("picks")).alias("page_id")))
     return (named.join(picks, ["host", "page_id"], "left_semi").select("host", "html").mapInArrow(run, "host string, pattern string")
             .groupBy("host").agg(F.slice(F.array_sort(F.collect_set("pattern")), 1, PATTERNS).alias("patterns")))
 
@@ -357,8 +362,8 @@ def extracted(pages: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html", _host().alias("host"))
-    patterns = checkpointed(_patterns(pages))
-    template = checkpointed(_template(pages.join(patterns, "host")).join(patterns, "host"))
+    patterns = looked_up(_patterns(pages))
+    template = looked_up(_template(pages.join(patterns, "host")).join(patterns, "host"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple] = {}

@@ -23,6 +23,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Tables up to this size are sent whole to every worker when they are joined.
+BROADCAST_BYTES = 32 << 20
+
+
+def looked_up(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, for joins that look its rows up: sent to all workers if it is measured to be small, shuffled otherwise."""
+    rows = checkpointed(df)
+    size = rows.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
 def utf8(column: str) -> Column:
     """The column's UTF-8 bytes, which need no decoding in Python workers."""
     return F.col(column).cast("binary")
