@@ -1,4 +1,4 @@
-"""Token nulling, exact deduplication and row accounting for raw sheets.
+"""Token nulling and exact deduplication of raw sheets.
 
 Deduplication groups on every data column. Spark aggregates partially on the
 map side before the shuffle, so a row pasted millions of times collapses to a
@@ -47,14 +47,3 @@ def duplicate_groups(df: DataFrame, data_columns: Sequence[str], sheet: str,
                 F.col("copies").cast("bigint").alias("copies"), "source_files")
     )
 
-
-def row_counts(raw: DataFrame, dedup: DataFrame, sheet: str) -> DataFrame:
-    """One row: sheet, raw rows, deduplicated rows and duplicates removed."""
-    raw_n = raw.select(F.count(F.lit(1))).scalar()
-    dedup_n = dedup.select(F.count(F.lit(1))).scalar()
-    return (
-        raw.sparkSession.range(1)
-        .select(F.lit(sheet).alias("sheet"), raw_n.alias("raw_rows"),
-                dedup_n.alias("deduplicated_rows"))
-        .withColumn("duplicates_removed", F.col("raw_rows") - F.col("deduplicated_rows"))
-    )

@@ -64,43 +64,6 @@ def _bad_outcome(column: str = "exited",
     return c.isNotNull() & ~c.isin(list(allowed))
 
 
-def key_summary(customers: DataFrame, accounts: DataFrame, key: str = cfg.KEY,
-                tenure: str = "tenure", outcome: str = "exited") -> DataFrame:
-    """One row per key of either deduplicated sheet, the two sides side by side.
-
-    Columns: ``k_c``/``k_a`` (the key on each side, null when absent),
-    ``c_rows``/``a_rows``, ``c_tenures``/``a_tenures`` (distinct tenures as
-    one-field structs, so a null tenure is kept as a member) and ``a_bad``
-    (account rows whose outcome is not allowed). Keys are matched with plain
-    equality, so null keys never match and show on their own side only.
-    """
-    c = customers.groupBy(F.col(key).alias("k_c")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("c_rows"),
-        F.collect_set(F.struct(F.col(tenure).alias("t"))).alias("c_tenures"))
-    a = accounts.groupBy(F.col(key).alias("k_a")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("a_rows"),
-        F.collect_set(F.struct(F.col(tenure).alias("t"))).alias("a_tenures"),
-        F.count_if(_bad_outcome(outcome)).cast("bigint").alias("a_bad"))
-    return c.join(a, F.col("k_c") == F.col("k_a"), "full_outer")
-
-
-def _disagreeing_pairs() -> Column:
-    """Over a ``key_summary`` row: the distinct (customer, account) tenure pairs that differ."""
-    pairs = F.flatten(F.transform(
-        F.col("c_tenures"),
-        lambda ct: F.transform(F.col("a_tenures"),
-                               lambda at: F.struct(ct["t"].alias("tenure_customer"),
-                                                   at["t"].alias("tenure_account")))))
-    return F.filter(pairs, lambda p: ~F.coalesce(
-        p["tenure_customer"] == p["tenure_account"], F.lit(False)))
-
-
-def _tenure_disagreements(summary: DataFrame) -> DataFrame:
-    """Per matched key, the distinct (customer, account) tenure pairs that disagree."""
-    return summary.where(F.col("k_c").isNotNull() & F.col("k_a").isNotNull()).select(
-        F.col("k_c").alias("customer_id"), _disagreeing_pairs().alias("bad"))
-
-
 def key_set_difference(customers: DataFrame, accounts: DataFrame,
                        key: str = cfg.KEY) -> DataFrame:
     """Gate 3 as data: keys found on one sheet only, with the sheet that lacks them.
@@ -120,19 +83,20 @@ def key_set_difference(customers: DataFrame, accounts: DataFrame,
 
 def tenure_reconcile(customers: DataFrame, accounts: DataFrame, key: str = cfg.KEY,
                      tenure: str = "tenure") -> DataFrame:
-    """Gate 4 as data: matched keys whose two tenures differ or are null.
+    """Gate 4 as data: per matched key, each way in which its two tenures disagree.
 
-    Two nulls also disagree. When keys are unique (the gates require it) this
-    is one row per customer; a key repeated on a sheet yields one row per
-    distinct disagreeing pair of tenure values rather than one per pair of
-    copies, so the output stays bounded by the tenure domain.
+    Two nulls also disagree. A key on n customer rows and m account rows makes n·m
+    matched pairs; ``pairs`` says how many of them disagree in just this way. They are
+    counted, not joined: each sheet is first reduced to its rows per key and tenure, so
+    a key joins as many rows as it has different tenures.
     """
-    summary = key_summary(customers, accounts, key, tenure)
-    return (_tenure_disagreements(summary)
-            .select("customer_id", F.explode("bad").alias("p"))
-            .select("customer_id",
-                    F.col("p.tenure_customer").cast("int").alias("tenure_customer"),
-                    F.col("p.tenure_account").cast("int").alias("tenure_account")))
+    c, a = (df.groupBy(F.col(key).alias("customer_id"), F.col(tenure).cast("int").alias(name))
+            .agg(F.count(F.lit(1)).alias(f"{name}_rows"))
+            for df, name in ((customers, "tenure_customer"), (accounts, "tenure_account")))
+    agree = F.coalesce(F.col("tenure_customer") == F.col("tenure_account"), F.lit(False))
+    return c.join(a, "customer_id").where(~agree).select(
+        "customer_id", "tenure_customer", "tenure_account",
+        (F.col("tenure_customer_rows") * F.col("tenure_account_rows")).alias("pairs"))
 
 
 def geography_domain_difference(values: DataFrame, column: str = "Geography",

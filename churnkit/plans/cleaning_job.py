@@ -13,8 +13,8 @@ Order of work (each step a DataFrame transformation; actions only where noted):
    failing one. Nothing has been written outside the run's staging folder yet,
    so a rejected input leaves earlier outputs untouched.
 4. Clean both sheets, decide the card quarantine (a scalar subquery), join
-   one-to-one on the key, add the bands and write the cleaned table,
-   overwriting the target.
+   one-to-one on the key, add the bands and write the cleaned table in place of
+   the one published before, which stays until the new one is complete.
 
 ``CleaningRun`` keeps the paths of one finished run; ``cleaned_run`` reuses a
 run for the same inputs within a session, so reports read the written table
@@ -39,7 +39,8 @@ from churnkit.operators.cleaning import (
 )
 from churnkit.operators.dedup import exact_dedup, null_missing_tokens
 from churnkit.operators.reconcile import enforce_gates, gate_violations
-from churnkit.session import checkpoint_root, run_dir
+from churnkit.session import checkpoint_root, published_dir, run_dir
+from churnkit.sinks.files import json_document, replace_table, single_record, write_document
 from churnkit.sources import tables
 
 
@@ -92,10 +93,11 @@ def run_cleaning(spark: SparkSession, customers_raw: DataFrame, accounts_raw: Da
                  output_path: str, *, source: str, staging: str | None = None,
                  audit_path: str | None = None,
                  reference: DataFrame | None = None) -> CleaningRun:
-    """Run the whole cleaning job and write the cleaned table to ``output_path``.
+    """Run the whole cleaning job and publish the cleaned table in ``output_path``.
 
-    Raises ``GateError`` for the lowest failing gate before anything is written
-    to ``output_path``. With ``audit_path`` the audit record (coverage against
+    ``cleaned_path`` of the result is the table's own folder inside it, the same for
+    every run. Raises ``GateError`` for the lowest failing gate before anything is
+    written to ``output_path``. With ``audit_path`` the audit record (coverage against
     the optional ``reference`` table included) is written there as one
     indented JSON document after the table.
     """
@@ -112,16 +114,14 @@ def run_cleaning(spark: SparkSession, customers_raw: DataFrame, accounts_raw: Da
                     cfg.ACCOUNT_SHEET: counts[1].result()}
         for w in writes:
             w.result()
-    run = CleaningRun(source=source, staging=staging, cleaned_path=output_path,
+    run = CleaningRun(source=source, staging=staging, cleaned_path="",
                       raw_rows=raw_rows, dedup_rows={}, audit_path=audit_path)
     customers, accounts = run.customer_dedup(spark), run.account_dedup(spark)
     run.dedup_rows = {cfg.CUSTOMER_SHEET: customers.count(),
                       cfg.ACCOUNT_SHEET: accounts.count()}
     run.gates = enforce_gates(gates_from_dedup(customers, accounts))
-    cleaned_from_dedup(customers, accounts).write.mode("overwrite").parquet(output_path)
+    run.cleaned_path = replace_table(cleaned_from_dedup(customers, accounts), output_path)
     if audit_path:
-        from churnkit.sinks.files import json_document, single_record, write_document
-
         record = single_record(run_audit(spark, run, reference))
         if record.get("reference_comparison_only") is None:
             record.pop("reference_comparison_only", None)
@@ -140,32 +140,32 @@ def run_audit(spark: SparkSession, run: CleaningRun,
                           tenure_mismatches=tenure, reference=reference)
 
 
-# Finished runs of this process, keyed by session, inputs and checkpoint folder.
-_RUNS: dict[tuple, CleaningRun] = {}
+# The last finished run of this process for each session, checkpoint folder and source, with the state of its input.
+_RUNS: dict[tuple, tuple[tuple, CleaningRun]] = {}
 _RUNS_LOCK = threading.Lock()
 
 
 def cleaned_run(spark: SparkSession, data_dir: str) -> CleaningRun:
     """The cleaning run over the sheets in ``data_dir``; runs again once an input file changed.
 
-    The cleaned table goes to a fresh folder under the session's checkpoint
-    directory. A rejected input raises ``GateError`` every time it is asked for.
+    The cleaned table and its audit stand in one place under the session's checkpoint
+    directory, where every run over ``data_dir`` replaces them. A rejected input raises
+    ``GateError`` every time it is asked for and leaves both as they were.
     """
     paths = [tables.table_path(data_dir, n) for n in ("customer_info", "account_info", "reference_customers")]
-    key = (spark.sparkContext.applicationId, checkpoint_root(spark),
-           *[tables.data_version(spark, p) for p in paths])
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), data_dir)
+    version = tuple(tables.data_version(spark, p) for p in paths)
     with _RUNS_LOCK:
-        run = _RUNS.get(key)
-        if run is None:
-            base = run_dir(spark, "clean_customers")
+        known, run = _RUNS.get(key, (None, None))
+        if known != version:
+            base = published_dir(spark, "clean_customers", data_dir)
             run = run_cleaning(
                 spark, tables.customer_sheet(spark, data_dir),
                 tables.account_sheet(spark, data_dir),
-                f"{base}/cleaned", source=data_dir, staging=f"{base}/staging",
+                f"{base}/cleaned", source=data_dir,
                 audit_path=f"{base}/cleaning_audit.json",
                 reference=tables.reference_customers(spark, data_dir))
-            run.audit_path = f"{base}/cleaning_audit.json"
-            _RUNS[key] = run
+            _RUNS[key] = (version, run)
         return run
 
 

@@ -439,11 +439,13 @@ QUARANTINED_CARDS_SQL = f"SELECT CustomerId, HasCrCard FROM ({CLEANED_ACCOUNT_SH
 # Distinct disagreeing (customer, account) tenure pairs per matched key; with
 # unique keys, one row per disagreeing customer.
 TENURE_DISAGREEMENTS_SQL = f"""
-SELECT DISTINCT CAST(c.customer_id AS BIGINT) AS customer_id,
-       CAST(c.tenure AS INTEGER) AS tenure_customer, CAST(a.tenure AS INTEGER) AS tenure_account
+SELECT CAST(c.customer_id AS BIGINT) AS customer_id,
+       CAST(c.tenure AS INTEGER) AS tenure_customer, CAST(a.tenure AS INTEGER) AS tenure_account,
+       CAST(count(*) AS BIGINT) AS pairs
 FROM ({DEDUPLICATED_CUSTOMERS_SQL}) c JOIN ({DEDUPLICATED_ACCOUNTS_SQL}) a
   ON c.customer_id = a.customer_id
 WHERE NOT coalesce(c.tenure = a.tenure, false)
+GROUP BY 1, 2, 3
 """
 
 

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from churnkit import config as cfg
 from churnkit.operators import segments
 from churnkit.plans.cleaning_job import CleaningRun, run_audit, run_cleaning
-from churnkit.session import checkpoint_root, run_dir
+from churnkit.session import checkpoint_root, published_dir, run_dir
 from churnkit.sources import tables
 from churnkit.sources.workbook import as_raw_sheet, sheet_table, workbook_rows
 
 _STAGED: dict[tuple, str] = {}
-_RUNS: dict[tuple, CleaningRun] = {}
+_RUNS: dict[tuple, tuple[tuple, CleaningRun]] = {}
 _LOCK = threading.Lock()
 
 
@@ -74,21 +74,21 @@ def workbook_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_run(spark: SparkSession, data_dir: str) -> CleaningRun:
     """The cleaning job over all workbooks together; run once for each state of the input."""
-    key = _key(spark, data_dir, "reference_customers")
+    version = _key(spark, data_dir, "reference_customers")
+    key = (*version[:2], data_dir)
     with _LOCK:
-        run = _RUNS.get(key)
-    if run is not None:
+        known, run = _RUNS.get(key, (None, None))
+    if known == version:
         return run
     rows = staged_rows(spark, data_dir)
-    base = run_dir(spark, "workbook_clean_customers")
+    base = published_dir(spark, "workbook_clean_customers", data_dir)
     run = run_cleaning(
         spark, as_raw_sheet(sheet_table(rows, cfg.CUSTOMER_SHEET), cfg.CUSTOMER_SHEET),
         as_raw_sheet(sheet_table(rows, cfg.ACCOUNT_SHEET), cfg.ACCOUNT_SHEET),
-        f"{base}/cleaned", source=data_dir, staging=f"{base}/staging",
-        audit_path=f"{base}/cleaning_audit.json",
+        f"{base}/cleaned", source=data_dir, audit_path=f"{base}/cleaning_audit.json",
         reference=tables.reference_customers(spark, data_dir))
     with _LOCK:
-        _RUNS[key] = run
+        _RUNS[key] = (version, run)
     return run
 
 

@@ -9,6 +9,7 @@ be visible to other executors, so none is ever chosen here.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,3 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint directory for one run of ``name``."""
     return f"{checkpoint_root(spark)}/churnkit/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def published_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The one folder in which every run of ``name`` over ``source`` publishes."""
+    return f"{checkpoint_root(spark)}/churnkit/published/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """``path`` and its file system, as Spark's own readers see them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

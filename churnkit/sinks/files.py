@@ -19,6 +19,7 @@ from pyspark.sql.types import MapType
 
 from churnkit import config as cfg
 from churnkit.functions.text import null_tokens
+from churnkit.session import hadoop_path
 
 CSV_OPTIONS = {
     "header": "true",
@@ -46,6 +47,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def replace_table(df: DataFrame, folder: str) -> str:
+    """Publish ``df`` in ``folder`` in place of what was published there; returns the table's path.
+
+    The new rows are first written in full beside the old ones, and Spark exchanges the
+    two when the last task has ended. A write that fails leaves the old table as it
+    was. ``df`` must have rows: an empty one would exchange nothing.
+    """
+    (df.withColumn("table", F.lit("current")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("table").parquet(folder))
+    return f"{folder}/table=current"
+
+
 def read_csv_typed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a headed CSV with declared column types; empty fields read as null, quoted ones as empty text."""
     df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_TEXT)
@@ -108,15 +121,9 @@ def read_csv_inferred(spark: SparkSession, path: str, *,
     return clean.select(*out)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def write_document(spark: SparkSession, text: str, path: str) -> None:
     """Write ``text`` as one UTF-8 file at ``path``, overwriting it."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))

@@ -7,11 +7,14 @@ decision (filters, partitioning) to the optimizer.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnkit.config import ACCOUNT_LAYOUT, CUSTOMER_LAYOUT
+from churnkit.session import hadoop_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,17 +54,21 @@ def reference_customers(spark: SparkSession, data_dir: str) -> DataFrame | None:
 def data_version(spark: SparkSession, path: str) -> tuple:
     """Changes whenever a data file under ``path`` is added, removed or written again.
 
-    Spark lists the files, so any store that it reads works; contents are not read.
+    The file system lists names, sizes and times of writing; no Spark job runs and no
+    contents are read.
     """
-    try:
-        listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-                  .select("path", "length", "modificationTime"))
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
+    folder, files = hadoop_path(spark, path)
+    if not files.exists(folder):
         return (path, None)
-    marks = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
-    return (path, *listed.agg(F.count("*"), marks).first())
+    digest, waiting = hashlib.sha256(), [folder]
+    while waiting:
+        for file in files.listStatus(waiting.pop()):
+            said = file.toString()
+            # Times of reading change without the data.
+            digest.update(re.sub(r"access_time=\d+", "", said).encode())
+            if "isDirectory=true" in said:
+                waiting.append(file.getPath())
+    return (path, digest.hexdigest())
 
 
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:

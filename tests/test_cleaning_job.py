@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnkit import config as cfg
-from churnkit.operators.reconcile import GateError
+from churnkit.operators.reconcile import GateError, tenure_reconcile
 from churnkit.plans.cleaning_job import run_cleaning
+from churnkit.plans.sheets import one_to_one_join
+from churnkit.sinks.files import replace_table
 from sheets_fixture import ACCOUNTS, CUSTOMERS, sheets
 
 
@@ -94,3 +97,56 @@ def test_audit_document_keeps_key_and_entry_order(spark, scratch):
     assert doc["geography_values"] == ["France", "Germany", "Spain"]
     assert doc["analysis_exclusions"]["AgeGroup"] == "1 records lack age."
     assert text.startswith("{\n  \"source\": \"test\",") and not text.endswith("\n")
+
+
+def test_runs_replace_one_published_table(spark, scratch):
+    target = f"{scratch}/out"
+
+    def published(customers, accounts, audit=f"{scratch}/audit.json"):
+        c, a = sheets(spark, customers, accounts)
+        return run_cleaning(spark, c, a, target, source="test", audit_path=audit)
+
+    first = published(CUSTOMERS, ACCOUNTS)
+    more = [(105, "New", 700, "Spain", "Male", 44, 1, "1", "c.xlsx")], [(105, "1", 1, "Yes", 1, "Yes", 0, "c.xlsx")]
+    second = published(CUSTOMERS + more[0], ACCOUNTS + more[1])
+    assert first.cleaned_path == second.cleaned_path
+    folder = scratch.removeprefix("file:")
+    assert [f for f in os.listdir(f"{folder}/out") if not f.startswith((".", "_"))] == ["table=current"]
+    assert spark.read.parquet(second.cleaned_path).count() == 5
+    audit = open(f"{folder}/audit.json").read()
+    with pytest.raises(GateError):
+        published(CUSTOMERS, ACCOUNTS + more[1])
+    assert spark.read.parquet(second.cleaned_path).count() == 5
+    assert open(f"{folder}/audit.json").read() == audit
+
+
+def test_failed_write_leaves_the_published_table(spark, scratch):
+    path = replace_table(spark.range(5), f"{scratch}/out")
+    with pytest.raises(Exception, match="broken"):
+        replace_table(spark.range(100).select(F.when(F.col("id") == 77, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id")), f"{scratch}/out")
+    assert spark.read.parquet(path).columns == ["id"]
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_one_to_one_join_refuses_repeated_keys(spark, scratch):
+    def joined(customers, accounts):
+        folder = f"{scratch}/{len(customers)}-{len(accounts)}"
+        for df, name in zip(sheets(spark, customers, accounts), ("customer_info", "account_info")):
+            df.write.parquet(f"{folder}/{name}.parquet")
+        return one_to_one_join(spark, folder)
+
+    rows = {r.customer_id: r for r in joined(CUSTOMERS, ACCOUNTS).collect()}
+    assert sorted(rows) == [101, 102, 103, 104]
+    assert (rows[102].surname, rows[102].tenure, rows[102].balance, rows[102].exited) == ("Zoë-Ann", 5, "€50,000.01", 0)
+    with pytest.raises(GateError, match="customer_unique_key"):
+        joined([*CUSTOMERS, (104, "Other", 300, "Spain", "Female", 61, 10, "1", "c")], ACCOUNTS)
+    with pytest.raises(GateError, match="account_unique_key"):
+        joined(CUSTOMERS, [*ACCOUNTS, (104, "1", 2, "no", 10, "NO", 0, "c")])
+
+
+def test_disagreeing_tenures_count_their_pairs(spark):
+    customers = [(1, "A", 600, "Spain", "Male", 30, t, "1", "a") for t in (1, 1, 2, None)] + [(None, "B", 1, "Spain", "Male", 30, 1, "1", "a")]
+    accounts = [(1, b, 1, "Yes", t, "Yes", 0, "a") for b, t in (("1", 1), ("2", 1), ("3", None))] + [(None, "1", 1, "Yes", 2, "Yes", 0, "a")]
+    found = sorted((tuple(r) for r in tenure_reconcile(*sheets(spark, customers, accounts)).collect()), key=str)
+    # Of key 1's twelve pairs four agree; null keys match nothing.
+    assert found == sorted([(1, 1, None, 2), (1, 2, 1, 2), (1, 2, None, 1), (1, None, 1, 2), (1, None, None, 1)], key=str)
