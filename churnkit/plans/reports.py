@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from churnkit import config as cfg
 from churnkit.functions.bands import right_closed_band
 from churnkit.functions.numbers import percent_label
-from churnkit.operators import audit, checks, segments
+from churnkit.operators import audit, checks, comparison, outreach, segments
 from churnkit.plans.cleaning_job import cleaned_run, cleaned_table, run_audit
+from churnkit.session import published_dir
 from churnkit.sources import tables
 
 
@@ -245,3 +246,24 @@ def percent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = (dashboard_tables(spark, data_dir).select("churn_rate")
              .where(F.col("churn_rate").isNotNull()).distinct())
     return rates.withColumn("rate_label", percent_label(F.col("churn_rate")))
+
+
+def like_for_like_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per segment beside the rate expected from customers alike in all other dimensions."""
+    return comparison.like_for_like(cleaned_table(spark, data_dir))
+
+
+def outreach_test_groups(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Inactive customers who stayed, drawn into an outreach and a control group of equal make-up.
+
+    The assignment is written in one place for each input and seed, to be compared with
+    outcomes later; drawing again gives the same groups.
+    """
+    path = f"{published_dir(spark, 'outreach_test_groups', data_dir)}/seed={seed}"
+    outreach.assign_arms(cleaned_table(spark, data_dir), seed).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def outreach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures prevented by outreach: the trial's two arms compared, overall and per segment."""
+    return outreach.outreach_effect(tables.read_table(spark, data_dir, "outreach_log"), cleaned_table(spark, data_dir))

@@ -31,6 +31,7 @@ from churnkit.operators.cleaning import (
     salary_value,
 )
 from churnkit.operators.dedup import duplicate_groups, null_missing_tokens
+from churnkit.operators.rejection import rejection_by_file
 from churnkit.plans.cleaning_job import (
     cleaned_run,
     gates_from_dedup,
@@ -210,6 +211,11 @@ def one_to_one_join(spark: SparkSession, data_dir: str) -> DataFrame:
         *cfg.CUSTOMER_LAYOUT.data_columns, *acct_cols)
 
 
+def rejection_by_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sheet and export file, how many of its customers make the cleaning job reject the input, and why."""
+    return rejection_by_file(missing_tokens_to_null(spark, data_dir), accounts_tokens_nulled(spark, data_dir))
+
+
 def credit_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw credit score and its credit category."""
     raw = tables.read_table(spark, data_dir, "customer_info")
