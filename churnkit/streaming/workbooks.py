@@ -33,20 +33,27 @@ keeps the cleaned customer table current with a Structured Streaming query:
 Every write overwrites the batch's own folder, also when it has no rows, so a
 replayed batch replaces its rows instead of adding them twice. When a gate
 fails the handler raises and the stream stops with the error. Each batch that
-passed leaves a mark of its own under ``current``, written last; the highest one
-counts, so the last good table stays readable whenever a batch is cut off.
+passed leaves a mark of its own under ``current``; the highest one counts, so the last
+good table stays readable whenever a batch is cut off.
+
+Each published batch is a version of the table. Its record in the publication history is
+written after its mark, from which it takes the time of publication. A stop in between
+loses nothing: the batch comes again after the restart, is found published, is left as it
+is and only gets its record.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit import config as cfg
+from churnkit.functions.numbers import percent_label
 from churnkit.operators.cleaning import (
     card_copy_flag,
     clean_customer_sheet,
@@ -81,9 +88,9 @@ def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _batches(spark: SparkSession, path: str, until: int,
+def _batches(spark: SparkSession, path: str, until: int | None = None,
              since: int | None = None) -> DataFrame | None:
-    """Partitions ``since <= batch_id <= until`` of ``path`` (batch_id dropped), if any."""
+    """Partitions ``since <= batch_id <= until`` of ``path`` (batch_id dropped), if any; without ``until`` all that ``path`` holds."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException as error:
@@ -91,6 +98,8 @@ def _batches(spark: SparkSession, path: str, until: int,
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
+    if until is None:
+        return df
     cond = F.col("batch_id") <= until
     if since is not None:
         cond = cond & (F.col("batch_id") >= since)
@@ -124,6 +133,10 @@ class PublishCleanedWorkbooks:
     def card_path(self) -> str:
         return f"{self.output_dir}/card_differences"
 
+    @property
+    def history_path(self) -> str:
+        return f"{self.output_dir}/history"
+
     def dedup_path(self, sheet: str) -> str:
         return f"{self.output_dir}/dedup/{sheet}"
 
@@ -139,6 +152,25 @@ class PublishCleanedWorkbooks:
         _write_batch(fresh, batch_id, self.dedup_path(sheet))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if _batches(batch.sparkSession, f"{self.current_path}/batch_id={batch_id}") is None:
+            self._publish(batch, batch_id)
+        self._record(batch, batch_id)
+
+    def _record(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a published batch to the history."""
+        spark = batch.sparkSession
+        mark = spark.read.parquet(f"{self.current_path}/batch_id={batch_id}")
+        published_at = mark.agg(F.max("_metadata.file_modification_time").alias("at"))
+        earlier = _batches(spark, self.history_path, batch_id - 1)
+        if earlier is not None:
+            # Clocks may be set back; the history never goes back.
+            published_at = published_at.union(earlier.select("published_at")).agg(F.max("at").alias("at"))
+        files = batch.agg(F.sort_array(F.collect_set("path")).alias("files"))
+        rows = _batches(spark, self.cleaned_path, batch_id).agg(F.count(F.lit(1)).alias("n"))
+        _write_batch(files.select(published_at.scalar().alias("published_at"), "files", rows.scalar().alias("row_count")),
+                     batch_id, self.history_path)
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _write_batch(workbook_rows(batch.select("path", "content")), batch_id, self.raw_path)
         raw = _batches(spark, self.raw_path, batch_id, since=batch_id)
@@ -191,7 +223,7 @@ def start_workbook_cleaning(files: DataFrame, output_dir: str, checkpoint_locati
 def published_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The cleaned table as of the last batch that passed the gates."""
     out = PublishCleanedWorkbooks(output_dir)
-    marks = _batches(spark, out.current_path, 2**31 - 1)
+    marks = _batches(spark, out.current_path)
     last = marks.agg(F.max("published")).first()[0] if marks is not None else None
     if last is None:
         raise FileNotFoundError(f"nothing published under {output_dir}")
@@ -200,3 +232,47 @@ def published_table(spark: SparkSession, output_dir: str) -> DataFrame:
         F.coalesce(F.sum("differing_rows"), F.lit(0)).alias("n"))
     is_copy = differing.select(F.col("n") == 0).scalar()
     return cleaned.withColumn("HasCrCard", F.when(~is_copy, F.col("HasCrCard")).cast("int"))
+
+
+def publication_history(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per published version of the table: what it took in, when it appeared and how many rows it had.
+
+    Versions count from 1 in order of publication. ``files`` are the workbooks that the
+    version took, in code-point order; ``row_count`` is that of the whole table then
+    published. There are no rows before the first publication.
+    """
+    records = _batches(spark, PublishCleanedWorkbooks(output_dir).history_path)
+    if records is None:
+        return spark.createDataFrame([], "version bigint, batch_id bigint, published_at timestamp, files array<string>, row_count bigint")
+    # One small row per version.
+    place = F.row_number().over(Window.orderBy("batch_id"))
+    return records.select(place.cast("bigint").alias("version"), F.col("batch_id").cast("bigint").alias("batch_id"),
+                          "published_at", "files", "row_count")
+
+
+def dashboard_history(spark: SparkSession, output_dir: str, views: Sequence[str] = tuple(v for v, _ in cfg.DASHBOARD_VIEWS)) -> DataFrame:
+    """What each dashboard view showed in every published version: customers and churn rate per member.
+
+    A customer appears with one version and stays, so each version's new customers are
+    counted once and running sums give the rest; no version is computed anew. A member
+    (null is one too) has a row in every version from its first customer on.
+    """
+    versions = publication_history(spark, output_dir).select("version", "batch_id")
+    if versions.isEmpty():
+        return spark.createDataFrame(
+            [], "version bigint, view string, member string, customers bigint, churn_rate double, rate_label string")
+    members = F.explode(F.array(*(F.struct(F.lit(v).alias("view"), F.col(v).cast("string").alias("member")) for v in views)))
+    new = (spark.read.parquet(PublishCleanedWorkbooks(output_dir).cleaned_path).join(versions, "batch_id")
+           .select("version", cfg.OUTCOME, members.alias("m"))
+           .groupBy("m.view", "m.member", "version")
+           .agg(F.count(F.lit(1)).alias("customers"), F.count(cfg.OUTCOME).alias("outcomes"), F.sum(cfg.OUTCOME).alias("churned")))
+    # From here on there are a few rows per version. Each member also gets rows without new customers for all versions since its first.
+    since = new.groupBy("view", "member").agg(F.min("version").alias("first")).select(
+        "view", "member", F.explode(F.sequence("first", versions.agg(F.max("version")).scalar())).alias("version"),
+        *(F.lit(0).cast("bigint").alias(c) for c in ("customers", "outcomes", "churned")))
+    so_far = Window.partitionBy("view", "member").orderBy("version")
+    rows = new.unionByName(since).groupBy("view", "member", "version").agg(
+        *(F.sum(c).alias(c) for c in ("customers", "outcomes", "churned")))
+    rows = rows.select("version", "view", "member", *(F.sum(c).over(so_far).alias(c) for c in ("customers", "outcomes", "churned")))
+    rate = F.try_divide(F.col("churned").cast("double"), F.col("outcomes").cast("double"))
+    return rows.select("version", "view", "member", "customers", rate.alias("churn_rate"), percent_label(rate).alias("rate_label"))
