@@ -8,19 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.session import checkpoint_root
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder.
-
-    Survives lost executors. Spark drops the files with the last reference when
-    spark.cleaner.referenceTracking.cleanCheckpoints is on.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
+from churnkit.session import checkpointed
 
 
 #: Tables up to this size are sent whole to every worker when they are joined.
