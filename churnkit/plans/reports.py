@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnkit import config as cfg
 from churnkit.functions.bands import right_closed_band
 from churnkit.functions.numbers import percent_label
-from churnkit.operators import audit, checks, comparison, outreach, segments
+from churnkit.operators import audit, checks, comparison, outreach, patterns, segments
 from churnkit.plans.cleaning_job import cleaned_run, cleaned_table, run_audit
 from churnkit.session import published_dir
 from churnkit.sources import tables
@@ -267,3 +267,9 @@ def outreach_test_groups(spark: SparkSession, data_dir: str, seed: int = 1) -> D
 def outreach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures prevented by outreach: the trial's two arms compared, overall and per segment."""
     return outreach.outreach_effect(tables.read_table(spark, data_dir, "outreach_log"), cleaned_table(spark, data_dir))
+
+
+def churn_pattern_search(spark: SparkSession, data_dir: str, min_share: str = patterns.MIN_SHARE,
+                         min_gain: str = patterns.MIN_GAIN) -> DataFrame:
+    """Combinations of traits whose customers churn clearly more than every broader group."""
+    return patterns.standout_patterns(cleaned_table(spark, data_dir), min_share=min_share, min_gain=min_gain)

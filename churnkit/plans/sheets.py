@@ -22,7 +22,7 @@ from churnkit.functions.text import (
     title_case_letters,
     yes_no_flag,
 )
-from churnkit.operators import reconcile
+from churnkit.operators import drift, reconcile
 from churnkit.operators.cleaning import (
     card_copy_flag as card_copy_flag_op,
     clean_customer_sheet,
@@ -38,6 +38,7 @@ from churnkit.plans.cleaning_job import (
     prepared_accounts,
     prepared_customers,
 )
+from churnkit.session import published_dir
 from churnkit.sources import tables
 
 
@@ -216,6 +217,26 @@ def rejection_by_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_by_file(missing_tokens_to_null(spark, data_dir), accounts_tokens_nulled(spark, data_dir))
 
 
+def summarise_exports(spark: SparkSession, data_dir: str, folder: str, only_new: bool = False) -> DataFrame:
+    """The value summaries of all export files, kept in ``folder``.
+
+    With ``only_new`` files that already have a summary there are not read again; without
+    it all are summarised anew.
+    """
+    sheets_read = [missing_tokens_to_null(spark, data_dir), accounts_tokens_nulled(spark, data_dir)]
+    if only_new:
+        known = spark.read.parquet(folder).select("sheet", "source_file").distinct().collect()
+        names = [[r.source_file for r in known if r["sheet"] == s] for s in (cfg.CUSTOMER_SHEET, cfg.ACCOUNT_SHEET)]
+        sheets_read = [df.where(~F.col("source_file").isin(seen)) for df, seen in zip(sheets_read, names)]
+    drift.sheet_summaries(*sheets_read).write.mode("append" if only_new else "overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each export file's values lie from the other files', per field; a changed unit or format stands out."""
+    return drift.drift(summarise_exports(spark, data_dir, f"{published_dir(spark, 'export_summaries', data_dir)}/files"))
+
+
 def credit_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw credit score and its credit category."""
     raw = tables.read_table(spark, data_dir, "customer_info")
