@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnkit import config as cfg
 from churnkit.functions.bands import right_closed_band
 from churnkit.functions.numbers import percent_label
-from churnkit.operators import audit, checks, comparison, outreach, patterns, segments
+from churnkit.operators import audit, checks, comparison, outreach, patterns, persons, segments
 from churnkit.plans.cleaning_job import cleaned_run, cleaned_table, run_audit
 from churnkit.session import published_dir
 from churnkit.sources import tables
@@ -273,3 +273,8 @@ def churn_pattern_search(spark: SparkSession, data_dir: str, min_share: str = pa
                          min_gain: str = patterns.MIN_GAIN) -> DataFrame:
     """Combinations of traits whose customers churn clearly more than every broader group."""
     return patterns.standout_patterns(cleaned_table(spark, data_dir), min_share=min_share, min_gain=min_gain)
+
+
+def same_person_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered customer key with the lowest key that the same person holds."""
+    return persons.person_keys(tables.read_table(spark, data_dir, "customer_register"))
