@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnkit.llm.shared import checkpointed, small_batches, table, utf8
-from churnkit.llm.token_files import WordTokenizer, vocabulary_path
+from churnkit.llm.token_files import vocabulary_path, word_tokenizer
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
@@ -29,7 +29,7 @@ def with_lengths(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, n_tokens): the length of every text in tokens, with one end token."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in small_batches(batches, 500):
             encoded = tokenizer.encode([t or b"" for t in batch.column(1).to_pylist()])
             n = [len(ids) // tokenizer.dtype.itemsize + 1 for ids in encoded]

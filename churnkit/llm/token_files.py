@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -31,7 +32,7 @@ END_ID = 1
 NULL_ID = -(1 << 63)
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker keeps before it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -68,6 +69,12 @@ class WordTokenizer:
             yield b"".join([known[w] for w in words])
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each worker process; the words it knows serve later tasks too."""
+    return WordTokenizer(path)
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     for hadoop, arrow in (("s3a://", "s3://"), ("file:///", "/")):
         if folder.startswith(hadoop):
@@ -101,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     files.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         end = np.array([end_id], dtype=tokenizer.dtype).tobytes()
         context = TaskContext.get()
         shard = context.partitionId()
@@ -147,7 +154,7 @@ def read_token_files(spark: SparkSession, folder: str, tokenizer_path: str, shar
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(folder)
-        dtype = WordTokenizer(tokenizer_path).dtype
+        dtype = word_tokenizer(tokenizer_path).dtype
         for shard in (k for batch in batches for k in batch.column(0).to_pylist()):
             if files.get_file_info(f"{root}/offsets-{shard:05d}.bin").type == fs.FileType.NotFound:
                 continue
