@@ -15,6 +15,7 @@ import hashlib
 import os
 from bisect import insort
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -62,6 +63,7 @@ class ByteBpe(dict):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.bytes_of = {r: t for t, r in self.ranks.items()}
+        self.written = {r: str(r) for r in self.bytes_of}
         #: What a longer token can start with.
         self.starts = {t[:n] for t in self.ranks for n in range(1, len(t))}
         self.split = regex.compile(SPLIT).findall
@@ -171,6 +173,12 @@ class ByteBpe(dict):
         yield machine.decode(b"", True)
 
 
+@cache
+def byte_bpe(path: str) -> ByteBpe:
+    """One transducer for each worker process; its states and pieces serve later tasks too."""
+    return ByteBpe(path)
+
+
 def encoded_and_decoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs`` (doc_id, text).
 
@@ -180,7 +188,7 @@ def encoded_and_decoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks_path)
+        bpe = byte_bpe(ranks_path)
         for batch in small_batches(batches, 1000):
             rows = []
             for text in batch.column(1):
@@ -188,7 +196,7 @@ def encoded_and_decoded(docs: DataFrame, ranks_path: str) -> DataFrame:
                 decoded = hashlib.sha256()
                 for part in bpe.decode(ids):
                     decoded.update(part.encode("utf-8", "surrogateescape"))
-                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), decoded.hexdigest()))
+                rows.append((len(ids), hashlib.sha256(",".join([bpe.written[i] for i in ids]).encode()).hexdigest(), decoded.hexdigest()))
             n, sha, back = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(sha, pa.string()), pa.array(back, pa.string())],
                                   ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
