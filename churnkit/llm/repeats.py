@@ -37,7 +37,7 @@ WINDOWS_AT_ONCE = 1 << 20
 #: work: a range let through by chance changes no result.
 FILTER_BITS = 1 << 26
 #: Different texts around one position that one task compares.
-KINDS = 50_000
+KINDS = 5_000
 
 
 def sliding_least(values: np.ndarray, width: int, n: int) -> np.ndarray:

@@ -142,10 +142,11 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
     stay = (same.groupBy("root")
             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "copies")).alias("row"))
             .select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"), F.col("row.copies").alias("_copies")))
-    found = docs.withColumn("_text_hash", F.xxhash64("text")).join(
-        checkpointed(stay), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
+    # Whole rows in one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    found = rows.join(checkpointed(stay), F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")))
     once = found.where("_copies > 1").dropDuplicates(["_id", "_hash"])
-    return found.where("_copies = 1").union(once).select(*docs.columns)
+    return found.where("_copies = 1").union(once).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from churnkit.llm import quality_model, quality_rules, repeats
+from churnkit.llm import quality_model, quality_rules, repeats, simhash
 from tests.llm.conftest import prose
 
 
@@ -30,12 +30,14 @@ def test_stages_take_no_rows_and_clashing_columns(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for rows in ([], [(1, prose(1, 100)), (1, prose(1, 100)), (None, None), (2, "")]):
         docs = documents(rows)
-        for name in ("kept", "row", "row_key", "_runs", "n_words", "limit", "doc", "first"):
+        for name in ("_id", "_hash", "id", "hash", "kept", "row", "row_key", "_runs", "n_words", "limit", "doc", "first"):
             docs = docs.withColumn(name, F.lit("mine"))
         kept = quality_model.passing(docs, quality_model.trusted_sample(docs, labels))
         assert kept.columns == docs.columns and kept.count() == len(rows)
         kept = quality_rules.passing(docs)
         assert kept.columns == docs.columns and kept.count() == len(rows) // 2
+        kept = simhash.one_of_each_group(docs)
+        assert kept.columns == docs.columns and kept.count() == (2 if rows else 0)
         kept = repeats.with_passages_removed(docs)
         assert kept.columns == docs.columns
         assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text is not None) == ([(1, ""), (1, ""), (2, "")] if rows else [])
@@ -46,3 +48,13 @@ def test_cut_characters_go(documents):
     passage = prose(5, 100)
     kept = repeats.with_passages_removed(documents([(1, "aé" + passage), (2, "bũ" + passage)])).collect()
     assert {r.doc_id: r.text for r in kept} == {1: "a", 2: "b"}
+
+
+def test_short_shared_passages_go(spark, documents, tmp_path):
+    # 51 short words, under 300 bytes.
+    passage = " ".join(w[:5] for w in prose(98, 60).split())[:280]
+    texts = [prose(500 + i, 150) + " " + passage + " " + prose(600 + i, 20) for i in range(2)]
+    stage = dict(corpus_pipeline.STAGES)["repeated passages"]
+    kept = stage(spark, documents([*enumerate(texts), (2, prose(7, 150))]), str(tmp_path)).orderBy("doc_id").collect()
+    assert all(passage not in r.text and r.n_chars == len(r.text) for r in kept)
+    assert kept[2].text == prose(7, 150)
