@@ -22,6 +22,10 @@ from churnkit.llm.token_files import vocabulary_path
 from churnkit.session import run_dir
 
 
+#: Shared passages go from this length on: some fifty words.
+PASSAGE_BYTES = 250
+
+
 def predictable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose perplexity is within the limit of their language; the model learns from those that labels call good."""
     return quality_model.passing(docs, quality_model.trusted_sample(docs, table(spark, data_dir, "labels")))
@@ -39,7 +43,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages they share; n_chars is that of the text left."""
-    return repeats.with_passages_removed(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return repeats.with_passages_removed(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def in_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
