@@ -1,14 +1,18 @@
 """A language model whose pair counts lie in a log-frequency Bloom filter.
 
-Learned from all documents given, in one shuffle:
+Learned from all documents given:
 
 - exact counts of single tokens;
-- for each pair of neighbouring tokens, its count rounded down to a power of two. The
-  filter holds the pair once for each power up to that one. Asking for one power after
-  another until an answer is no gives the count back; an answer is wrongly yes with a
-  probability below 2 %.
+- for each pair of neighbouring tokens, its count rounded to a power of two. The filter
+  holds the pair once for each power up to that one. Asking for one power after another
+  until an answer is no gives the count back;
+- for each token, the sum of what the filter answers for all its successors.
 
-Both are cut into shards by hash. Spark sends the shard files to every worker; a worker
+The first question asks for so many bits that even all pairs of one token with the whole
+vocabulary hardly ever get a wrong yes. Wrong answers to later questions are in the sums.
+So the shares of a token's successors add up to one.
+
+All is cut into shards by hash. Spark sends the shard files to every worker; a worker
 reads what fits in a fixed amount of memory at once, one shard at least, so the model may
 grow with the corpus.
 
@@ -20,9 +24,11 @@ of the counts in turn.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +43,18 @@ from churnkit.session import run_dir
 
 #: Stands for the end of a document, and before its first token.
 END = np.uint64(0x5851F42D4C957F2D)
+#: Bits that a pair sets for each power of two after the first.
 PROBES = 6
-BITS_PER_ENTRY = 9
 WEIGHTS = (0.0001, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
 LEVELS = 40
-#: Bytes of the model that one worker keeps in memory, and of text it handles at once.
+#: Bytes of the model that one worker keeps in memory, and tokens it handles at once.
 MODEL_BYTES = 200 << 20
-TEXT_BYTES = 6 << 20
+TOKENS = 1 << 20
+#: Bytes of training text for each shard of the model.
+SHARD_TEXT = 32 << 20
 FOLDS = 5
+#: What a row of the gathered counts holds.
+SINGLE, FILTER, FOLLOWED = range(3)
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,48 +64,89 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, ends, END), counts + 1
 
 
-def pairs(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def token_blocks(texts: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``tokens`` of the texts in order, about TOKENS of them at once."""
+    held, size = [], 0
+    for some in blocks(texts):
+        held.append(tokens(some))
+        size += len(held[-1][0])
+        if size >= TOKENS:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def preceding(found: np.ndarray) -> np.ndarray:
+    """The token before each one; an end stands before the first of a text."""
+    return np.concatenate([[END], found[:-1]])
+
+
+def pairs(found: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it in its text."""
-    before = np.concatenate([[END], found[:-1]]) if len(found) else found
-    return mix(before * np.uint64(3) + found)
+    return mix(preceding(found) * np.uint64(3) + found)
 
 
-def _cut(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Where sorted hashes pass from one shard to the next."""
-    return np.searchsorted(keys, (np.arange(shards, dtype=object) * (1 << 64) // shards).astype(np.uint64)).tolist() + [len(keys)]
+def _cut(keys: np.ndarray, shards: int) -> list[slice]:
+    """The part of sorted hashes that belongs to each shard."""
+    edges = np.searchsorted(keys, (np.arange(shards, dtype=object) * (1 << 64) // shards).astype(np.uint64)).tolist()
+    return [slice(a, b) for a, b in zip(edges, [*edges[1:], len(keys)])]
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where in it each different key starts."""
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    keys = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, starts) if len(starts) else values[:0]
+
 
+def _walk(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key starts at a level, and how far it goes from one bit to the next."""
+    start = mix(keys + np.uint64((level + 1) * 0xD6E8FEB86659FD93 % (1 << 64)))
+    return start, mix(start)
 
-def _slots(keys: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
-    step = (level * PROBES + probe + 1) * 0xD6E8FEB86659FD93 % (1 << 64)
-    return mix(keys + np.uint64(step)) % np.uint64(bits)
 
+def _slots(at: np.ndarray, bits: int) -> np.ndarray:
+    return (at >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)
 
-def make_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Packed bits that hold each key at every level from 0 to log2 of its count."""
+
+def _held(packed: np.ndarray, keys: np.ndarray, level: int, probes: int) -> np.ndarray:
+    """Places of the keys that the filter holds at the level."""
+    left = np.arange(len(keys))
+    at, step = _walk(keys, level)
+    for _ in range(probes):
+        slots = _slots(at, len(packed) * 8)
+        hit = packed[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1
+        if not hit.all():
+            left, at, step = left[hit], at[hit], step[hit]
+        at = at + step
+    return left
+
+
+def make_filter(keys: np.ndarray, counts: np.ndarray, first_probes: int) -> np.ndarray:
+    """Packed bits, half of them set, that hold each key at every level from 0 to log2 of its count."""
     levels = np.log2(np.maximum(counts, 1)).astype(np.int64)
-    bits = np.zeros(-(-max(64, int((levels + 1).sum()) * BITS_PER_ENTRY) // 8) * 8, dtype=bool)
+    entries = len(keys) * first_probes + int(levels.sum()) * PROBES
+    bits = np.zeros(int(max(64, entries / np.log(2))) // 8 * 8 + 8, dtype=bool)
     for level in range(int(levels.max(initial=-1)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for probe in range(PROBES):
-            bits[_slots(keys, level, probe, len(bits))] = True
+        at, step = _walk(keys, level)
+        for _ in range(PROBES if level else first_probes):
+            bits[_slots(at, len(bits))] = True
+            at = at + step
     return np.packbits(bits, bitorder="little")
 
 
-def read_filter(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def read_filter(packed: np.ndarray, keys: np.ndarray, first_probes: int) -> np.ndarray:
     """The count of each key as the middle of its power-of-two range; 0 if the filter doesn't hold it."""
     counts = np.zeros(len(keys))
     left = np.arange(len(keys))
     for level in range(LEVELS):
-        for probe in range(PROBES):
-            slots = _slots(keys[left], level, probe, len(packed) * 8)
-            left = left[packed[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        left = left[_held(packed, keys[left], level, PROBES if level else first_probes)]
         if not len(left):
             break
         counts[left] = 1.5 * 2 ** level - 0.5
@@ -104,103 +155,160 @@ def read_filter(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CountModel:
-    """files: name of each shard's file; weights: by log2 of the count of the token before."""
+    """tokens, filters: name of each shard's files; weights: by ``level`` of the count of the token before."""
 
-    files: tuple[str, ...]
+    tokens: tuple[str, ...]
+    filters: tuple[str, ...]
     shard_bytes: int
+    first_probes: int
     n_tokens: int
     n_distinct: int
     weights: tuple[float, ...] = ()
 
-    def counts(self, found: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Exact counts of single tokens, and those that the filter gives for pairs."""
+    def counts(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: its exact count, the sum over its successors, and the filter's count of it with the token before."""
         load = _shard_reader(max(1, MODEL_BYTES // max(1, self.shard_bytes)))
-        shards = len(self.files)
         single, back = np.unique(found, return_inverse=True)
-        order = np.argsort(joined)
-        joined = joined[order]
-        one, two = np.zeros(len(single), dtype=np.int64), np.zeros(len(joined))
-        a, b = _cut(single, shards), _cut(joined, shards)
-        for k, name in enumerate(self.files):
-            if not name or (a[k] == a[k + 1] and b[k] == b[k + 1]):
+        joined, joined_back = np.unique(pairs(found), return_inverse=True)
+        count, followed, together = np.zeros(len(single), dtype=np.int64), np.zeros(len(single)), np.zeros(len(joined))
+        shards = len(self.tokens)
+        for k, (a, b) in enumerate(zip(_cut(single, shards), _cut(joined, shards))):
+            if a.start == a.stop and b.start == b.stop:
                 continue
-            keys, counts, packed = load(name, k)
-            own = single[a[k]:a[k + 1]]
+            keys, counts, sums, packed = load(self.tokens[k], self.filters[k], k)
             if len(keys):
-                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                one[a[k]:a[k + 1]] = np.where(keys[at] == own, counts[at], 0)
-            two[b[k]:b[k + 1]] = read_filter(packed, joined[b[k]:b[k + 1]])
-        by_pair = np.empty(len(joined))
-        by_pair[order] = two
-        return one[back], by_pair
+                at = np.minimum(np.searchsorted(keys, single[a]), len(keys) - 1)
+                known = keys[at] == single[a]
+                count[a], followed[a] = np.where(known, counts[at], 0), np.where(known, sums[at], 0)
+            if len(packed):
+                together[b] = read_filter(packed, joined[b], self.first_probes)
+        return count[back], followed[back], together[joined_back]
 
-    def shares(self, texts: list[bytes], left_out: int = 0) -> tuple[np.ndarray, ...]:
-        """For each token: overall share, share after the token before, level of that token, count; then tokens by text.
+    def shares(self, found: np.ndarray, lengths: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, ...]:
+        """For each token: overall share, share after the token before, ``level`` of that token, own count.
 
         left_out: 1 to take the token itself out of the counts.
         """
-        found, lengths = tokens(texts)
-        count, pair = self.counts(found, pairs(found, lengths))
-        start = self.counts(np.array([END]), np.zeros(0, dtype=np.uint64))[0]
-        before = np.concatenate([start, count[:-1]]) if len(found) else count
+        count, followed, together = self.counts(found)
+        end = lengths[0] - 1
+        before, total = (np.concatenate([x[end:end + 1], x[:-1]]) for x in (count, followed))
         overall = (np.maximum(count - left_out, 0) + 0.5) / (self.n_tokens - left_out + 0.5 * (self.n_distinct + 1))
-        pair = np.maximum(np.minimum(pair, np.minimum(count, before)) - left_out, 0)
-        return overall, pair / np.maximum(before - left_out, 1), np.log2(np.maximum(before, 1)).astype(np.int64), count, lengths
+        after = np.maximum(together - left_out, 0) / np.maximum(total - left_out, 1)
+        return overall, after, level(before - left_out), count
+
+    def probabilities(self, found: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: its probability after the token before, its overall share, its count."""
+        overall, after, levels, count = self.shares(found, lengths)
+        weight = np.array(self.weights)[levels]
+        return weight * after + (1 - weight) * overall, overall, count
+
+
+def level(counts: np.ndarray) -> np.ndarray:
+    """0 for tokens never seen, else one more than log2 of the count, rounded down."""
+    return np.where(counts > 0, np.log2(np.maximum(counts, 1)).astype(np.int64) + 1, 0)
 
 
 @lru_cache(maxsize=1)
 def _shard_reader(most: int):
+    def row(name: str, shard: int, columns: list[str]) -> list[bytes]:
+        if not name:
+            return [b""] * len(columns)
+        found = pq.read_table(SparkFiles.get(name), columns=columns, filters=[("shard", "=", shard)], partitioning=None)
+        return [found[c][0].as_py() for c in columns]
+
     @lru_cache(maxsize=most)
-    def load(name: str, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        row = pq.read_table(SparkFiles.get(name), filters=[("shard", "=", shard)]).to_pylist()[0]
-        return (np.frombuffer(row["token_keys"], dtype=np.uint64), np.frombuffer(row["token_counts"], dtype=np.int64),
-                np.frombuffer(row["pair_filter"], dtype=np.uint8))
+    def load(tokens_: str, filter_: str, shard: int) -> tuple[np.ndarray, ...]:
+        keys, counts, sums = row(tokens_, shard, ["keys", "counts", "sums"])
+        packed, = row(filter_, shard, ["keys"])
+        return np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64), np.frombuffer(sums, np.float64), np.frombuffer(packed, np.uint8)
     return load
 
 
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[int, Iterator[tuple]]]]]:
+    """The rows (shard, kind, ...), which come sorted, by shard and in it by kind."""
+    rows = (row for batch in batches for part in small_batches([batch], 16) for row in zip(*(c.to_pylist() for c in part.columns)))
+    for shard, own in groupby(rows, itemgetter(0)):
+        yield shard, groupby(own, itemgetter(1))
+
+
 def train(docs: DataFrame) -> CountModel:
     """The model of all texts of ``docs`` (text, ...); a null text is an empty one."""
     spark = docs.sparkSession
-    shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_TEXT)
+    first_probes = max(16, size.bit_length())  # a wrong yes is rarer than one in as many pairs as the text has bytes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (t.as_py() for batch in small_batches(batches) for t in batch.column(0))
-        for some in blocks(texts, 4 * TEXT_BYTES):
-            found, lengths = tokens(some)
-            for kind, keys in enumerate((found, pairs(found, lengths))):
-                keys, counts = np.unique(keys, return_counts=True)
-                edges = _cut(keys, shards)
-                cut = [slice(a, b) for a, b in zip(edges, edges[1:])]
+        for found, _ in token_blocks(t.as_py() for batch in small_batches(batches) for t in batch.column(0)):
+            for kind, keys, before in ((SINGLE, found, None), (FILTER, pairs(found), preceding(found))):
+                order, starts = _distinct(keys)
+                counts = np.diff(starts, append=len(keys)).astype(np.uint32)
+                first = order[starts]
+                keys, before = keys[first], first[:0] if before is None else before[first]
+                cut = _cut(keys, shards)
                 yield pa.record_batch(
                     [pa.array(range(shards), pa.int32()), pa.array([kind] * shards, pa.int32()),
-                     pa.array([keys[c].tobytes() for c in cut]), pa.array([counts[c].astype(np.uint32).tobytes() for c in cut])],
-                    ["shard", "kind", "keys", "counts"])
+                     *(pa.array([x[c].tobytes() for c in cut], pa.binary()) for x in (keys, before, counts))],
+                    ["shard", "kind", "keys", "before", "counts"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[list, list]] = {}
-        for batch in batches:
-            for shard, kind, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                held.setdefault(shard, ([], []))[kind].append((np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64)))
-        for shard, kinds in held.items():
-            (keys, counts), seen = (_summed(*map(np.concatenate, zip(*k))) for k in kinds)
-            packed = make_filter(*seen)
-            yield pa.record_batch(
-                [pa.array([x]) for x in (shard, int(counts.sum()), len(keys), keys.tobytes(), counts.tobytes(), packed.tobytes())],
-                ["shard", "n_tokens", "n_distinct", "token_keys", "token_counts", "pair_filter"])
+        for shard, kinds in _by_shard(batches):
+            for kind, rows in kinds:
+                keys, before, counts = (b"".join(x) for x in list(zip(*rows))[2:])
+                keys, before, counts = np.frombuffer(keys, np.uint64), np.frombuffer(before, np.uint64), np.frombuffer(counts, np.uint32)
+                order, starts = _distinct(keys)
+                counts, keys = _sums(counts[order].astype(np.int64), starts), keys[order[starts]]
+                if kind == SINGLE:
+                    yield _record([shard], SINGLE, [keys], [counts])
+                    continue
+                packed = make_filter(keys, counts, first_probes)
+                yield _record([shard], FILTER, [packed], [counts[:0]])
+                answers, before = read_filter(packed, keys, first_probes), before[order[starts]]
+                order, starts = _distinct(before)
+                sums, before = _sums(answers[order], starts), before[order[starts]]
+                cut = _cut(before, shards)
+                yield _record(range(shards), FOLLOWED, [before[c] for c in cut], [sums[c] for c in cut])
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, kinds in _by_shard(batches):
+            (_, single), *more = ((kind, list(rows)) for kind, rows in kinds)
+            keys, counts = np.frombuffer(single[0][2], np.uint64), np.frombuffer(single[0][3], np.int64)
+            sums = np.zeros(len(keys))
+            for _, _, before, own in (row for _, rows in more for row in rows):
+                sums[np.searchsorted(keys, np.frombuffer(before, np.uint64))] += np.frombuffer(own, np.float64)
+            yield pa.record_batch([pa.array([x]) for x in (shard, int(counts.sum()), len(keys), keys.tobytes(), counts.tobytes(), sums.tobytes())],
+                                  ["shard", "n_tokens", "n_distinct", "keys", "counts", "sums"])
+
+    def sharded(rows: DataFrame) -> DataFrame:
+        return rows.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
 
     folder = run_dir(spark, "count-model")
-    schema = "shard long, n_tokens long, n_distinct long, token_keys binary, token_counts binary, pair_filter binary"
-    (docs.select(utf8("text").alias("text")).mapInArrow(count, "shard int, kind int, keys binary, counts binary")
-     .repartition(shards, "shard").mapInArrow(gather, schema)
-     .write.option("compression", "none").parquet(folder))
-    written = spark.read.schema(schema).parquet(folder)
-    size = F.length("token_keys") + F.length("token_counts") + F.length("pair_filter")
-    rows = written.select("shard", "n_tokens", "n_distinct", size.alias("size"), F.input_file_name().alias("file")).collect()
-    for file in {r.file for r in rows}:
-        spark.sparkContext.addFile(file)
-    names = {r.shard: r.file.rsplit("/", 1)[1] for r in rows}
-    return CountModel(tuple(names.get(k, "") for k in range(shards)), max((r.size for r in rows), default=0),
-                      sum(r.n_tokens for r in rows), sum(r.n_distinct for r in rows))
+    schema = "shard long, keys binary, counts binary, kind int"
+    counted = docs.select(utf8("text").alias("text")).mapInArrow(count, "shard int, kind int, keys binary, before binary, counts binary")
+    (sharded(counted).mapInArrow(gather, schema)
+     .write.option("compression", "none").partitionBy("kind").parquet(f"{folder}/gathered"))
+    gathered = spark.read.schema(schema).parquet(f"{folder}/gathered")
+    schema = "shard long, n_tokens long, n_distinct long, keys binary, counts binary, sums binary"
+    (sharded(gathered.where(F.col("kind") != FILTER).select("shard", "kind", "keys", "counts")).mapInArrow(complete, schema)
+     .write.option("compression", "none").parquet(f"{folder}/tokens"))
+
+    def files(rows: DataFrame, size: Column, *more: str) -> list:
+        found = rows.select("shard", size.alias("size"), F.input_file_name().alias("file"), *more).collect()
+        for file in {r.file for r in found}:
+            spark.sparkContext.addFile(file)
+        return found
+
+    tokens_ = files(spark.read.schema(schema).parquet(f"{folder}/tokens"), F.length("keys") * 3, "n_tokens", "n_distinct")
+    filters = files(gathered.where(F.col("kind") == FILTER), F.length("keys"))
+    names = [{r.shard: r.file.rsplit("/", 1)[1] for r in rows} for rows in (tokens_, filters)]
+    return CountModel(*(tuple(own.get(k, "") for k in range(shards)) for own in names),
+                      sum(max((r.size for r in rows), default=0) for rows in (tokens_, filters)), first_probes,
+                      sum(r.n_tokens for r in tokens_), sum(r.n_distinct for r in tokens_))
+
+
+def _record(shards: Iterable[int], kind: int, keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(shards, pa.int64()), *(pa.array([x.tobytes() for x in own], pa.binary()) for own in (keys, counts)),
+                            pa.array([kind] * len(keys), pa.int32())], ["shard", "keys", "counts", "kind"])
 
 
 def fit_weights(model: CountModel, docs: DataFrame) -> CountModel:
@@ -208,11 +316,10 @@ def fit_weights(model: CountModel, docs: DataFrame) -> CountModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((LEVELS, len(WEIGHTS)))
-        texts = (t.as_py() for batch in small_batches(batches) for t in batch.column(0))
-        for some in blocks(texts, TEXT_BYTES):
-            overall, after, level, _, _ = model.shares(some, left_out=1)
+        for found, lengths in token_blocks(t.as_py() for batch in small_batches(batches) for t in batch.column(0)):
+            overall, after, levels, _ = model.shares(found, lengths, left_out=1)
             for i, w in enumerate(WEIGHTS):
-                total[:, i] += np.bincount(level, np.log(w * after + (1 - w) * overall), LEVELS)
+                total[:, i] += np.bincount(levels, np.log(w * after + (1 - w) * overall), LEVELS)
         yield pa.record_batch([pa.array(np.repeat(np.arange(LEVELS), len(WEIGHTS))), pa.array(np.tile(np.arange(len(WEIGHTS)), LEVELS)),
                                pa.array(total.ravel())], ["level", "weight", "fit"])
 
@@ -220,8 +327,7 @@ def fit_weights(model: CountModel, docs: DataFrame) -> CountModel:
             .groupBy("level", "weight").agg(F.sum("fit").alias("fit"))
             .groupBy("level").agg(F.max_by("weight", "fit").alias("weight")).collect())
     best = {r.level: WEIGHTS[r.weight] for r in fits}
-    return CountModel(model.files, model.shard_bytes, model.n_tokens, model.n_distinct,
-                      tuple(best.get(k, WEIGHTS[0]) for k in range(LEVELS)))
+    return replace(model, weights=(0.0, *(best.get(k, WEIGHTS[0]) for k in range(1, LEVELS))))
 
 
 def score(model: CountModel, docs: DataFrame, *keep: Column) -> DataFrame:
@@ -229,21 +335,21 @@ def score(model: CountModel, docs: DataFrame, *keep: Column) -> DataFrame:
 
     n_known counts tokens that occur in the training texts. The scores are log10
     probabilities of the whole text: base_score by single tokens alone, score by the model.
+    A null or empty text is just its end. Repeated rows are scored alike.
     """
     rows = docs.select(*keep, utf8("text").alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             at = 0
-            for some in blocks((t.as_py() for t in batch.column(batch.num_columns - 1)), TEXT_BYTES):
-                overall, after, level, count, lengths = model.shares(some)
-                weight = np.array(model.weights)[level]
+            for found, lengths in token_blocks(t.as_py() for t in batch.column(batch.num_columns - 1)):
+                p, overall, count = model.probabilities(found, lengths)
                 starts = np.cumsum(lengths) - lengths
-                sums = [np.add.reduceat(x, starts) for x in (count > 0, np.log10(overall), np.log10(weight * after + (1 - weight) * overall))]
+                known, base, own = (np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), np.log10(overall), np.log10(p)))
                 yield pa.record_batch(
-                    [*batch.slice(at, len(some)).columns[:-1], pa.array(lengths), pa.array(sums[0].astype(np.int64)),
-                     pa.array(np.full(len(some), model.n_tokens)), pa.array(sums[1]), pa.array(sums[2])], names)
-                at += len(some)
+                    [*batch.slice(at, len(lengths)).columns[:-1], pa.array(lengths), pa.array(known),
+                     pa.array(np.full(len(lengths), model.n_tokens)), pa.array(base), pa.array(own)], names)
+                at += len(lengths)
 
     schema = rows.drop("_text").schema
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")):

@@ -78,4 +78,10 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     limits = np.cumsum([len(t) + 1 for t in texts])
     counts = np.diff(np.searchsorted(starts, limits), prepend=0)
-    return stretch_hashes(running_sums(data), starts, ends), counts
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    # A part at a time, since the sums take many times the memory of the text.
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data) + BLOCK_BYTES, BLOCK_BYTES)))
+    for a, b in zip(cuts, cuts[1:]):
+        first, last = starts[a], ends[b - 1]
+        hashes[a:b] = stretch_hashes(running_sums(data[first:last]), starts[a:b] - first, ends[a:b] - first)
+    return hashes, counts

@@ -19,11 +19,23 @@ def split(text):
 def test_filter_gives_counts_back_within_their_power_of_two():
     keys = count_model.mix(np.arange(1, 60_001, dtype=np.uint64))
     counts = np.repeat([1, 2, 3, 4, 9, 1000], 5000)
-    packed = count_model.make_filter(keys[:30_000], counts)
-    got = count_model.read_filter(packed, keys)
+    packed = count_model.make_filter(keys[:30_000], counts, 20)
+    got = count_model.read_filter(packed, keys, 20)
     exact = 1.5 * 2.0 ** np.floor(np.log2(counts)) - 0.5
     assert (got[:30_000] >= exact).all()
-    assert (got[:30_000] == exact).mean() > 0.95 and (got[30_000:] == 0).mean() > 0.95
+    assert (got[:30_000] == exact).mean() > 0.95 and (got[30_000:] == 0).all()
+
+
+def test_probabilities_of_all_next_tokens_sum_to_one(spark, documents):
+    texts = [prose(i, 60 + i) + f" rare{i} {'twice' * (i < 2)}" for i in range(150)]
+    docs = documents(enumerate(texts))
+    model = count_model.fit_weights(count_model.train(docs), docs)
+    vocabulary = sorted({w for t in texts for w in split(t)[:-1]})
+    for before in ("the", "stone", "rare7", "twice", "river.", "never-seen"):
+        found, lengths = count_model.tokens([before.encode(), *(f"{before} {w}".encode() for w in [*vocabulary, "another-unseen"])])
+        p = model.probabilities(found, lengths)[0]
+        second = np.cumsum(lengths) - lengths + 1  # the end after the lone word, then each word after it
+        assert abs(p[second].sum() - 1) < 0.01, before
 
 
 def test_scores(spark, documents):
