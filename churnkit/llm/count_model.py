@@ -12,9 +12,9 @@ The first question asks for so many bits that even all pairs of one token with t
 vocabulary hardly ever get a wrong yes. Wrong answers to later questions are in the sums.
 So the shares of a token's successors add up to one.
 
-All is cut into shards by hash. Spark sends the shard files to every worker; a worker
-reads what fits in a fixed amount of memory at once, one shard at least, so the model may
-grow with the corpus.
+All is cut into shards by hash, in files below the checkpoint folder. Every worker reads
+them from there, as many at once as fit in a fixed amount of memory, one shard at least,
+so the model may grow with the corpus.
 
 A token's probability mixes its share among the successors of the token before it with
 its overall share. The weight depends on how often the token before it occurs, and is the
@@ -33,11 +33,10 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.shared import small_batches, table, utf8
+from churnkit.llm.shared import arrow_files, small_batches, table, utf8
 from churnkit.llm.spans import blocks, mix, word_hashes
 from churnkit.session import run_dir
 
@@ -64,13 +63,13 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, ends, END), counts + 1
 
 
-def token_blocks(texts: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``tokens`` of the texts in order, about TOKENS of them at once."""
+def token_blocks(texts: Iterable[bytes | None], most: int = TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``tokens`` of the texts in order, about ``most`` of them at once."""
     held, size = [], 0
     for some in blocks(texts):
         held.append(tokens(some))
         size += len(held[-1][0])
-        if size >= TOKENS:
+        if size >= most:
             yield tuple(map(np.concatenate, zip(*held)))
             held, size = [], 0
     if held:
@@ -155,7 +154,7 @@ def read_filter(packed: np.ndarray, keys: np.ndarray, first_probes: int) -> np.n
 
 @dataclass(frozen=True)
 class CountModel:
-    """tokens, filters: name of each shard's files; weights: by ``level`` of the count of the token before."""
+    """tokens, filters: path of each shard's files; weights: by ``level`` of the count of the token before."""
 
     tokens: tuple[str, ...]
     filters: tuple[str, ...]
@@ -210,10 +209,11 @@ def level(counts: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _shard_reader(most: int):
-    def row(name: str, shard: int, columns: list[str]) -> list[bytes]:
-        if not name:
+    def row(file: str, shard: int, columns: list[str]) -> list[bytes]:
+        if not file:
             return [b""] * len(columns)
-        found = pq.read_table(SparkFiles.get(name), columns=columns, filters=[("shard", "=", shard)], partitioning=None)
+        files, path = arrow_files(file)
+        found = pq.read_table(path, filesystem=files, columns=columns, filters=[("shard", "=", shard)], partitioning=None)
         return [found[c][0].as_py() for c in columns]
 
     @lru_cache(maxsize=most)
@@ -239,7 +239,7 @@ def train(docs: DataFrame) -> CountModel:
     first_probes = max(16, size.bit_length())  # a wrong yes is rarer than one in as many pairs as the text has bytes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, _ in token_blocks(t.as_py() for batch in small_batches(batches) for t in batch.column(0)):
+        for found, _ in token_blocks((t.as_py() for batch in small_batches(batches) for t in batch.column(0)), 4 * TOKENS):
             for kind, keys, before in ((SINGLE, found, None), (FILTER, pairs(found), preceding(found))):
                 order, starts = _distinct(keys)
                 counts = np.diff(starts, append=len(keys)).astype(np.uint32)
@@ -280,7 +280,7 @@ def train(docs: DataFrame) -> CountModel:
                                   ["shard", "n_tokens", "n_distinct", "keys", "counts", "sums"])
 
     def sharded(rows: DataFrame) -> DataFrame:
-        return rows.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+        return rows.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "kind")
 
     folder = run_dir(spark, "count-model")
     schema = "shard long, keys binary, counts binary, kind int"
@@ -292,18 +292,13 @@ def train(docs: DataFrame) -> CountModel:
     (sharded(gathered.where(F.col("kind") != FILTER).select("shard", "kind", "keys", "counts")).mapInArrow(complete, schema)
      .write.option("compression", "none").parquet(f"{folder}/tokens"))
 
-    def files(rows: DataFrame, size: Column, *more: str) -> list:
-        found = rows.select("shard", size.alias("size"), F.input_file_name().alias("file"), *more).collect()
-        for file in {r.file for r in found}:
-            spark.sparkContext.addFile(file)
-        return found
-
-    tokens_ = files(spark.read.schema(schema).parquet(f"{folder}/tokens"), F.length("keys") * 3, "n_tokens", "n_distinct")
-    filters = files(gathered.where(F.col("kind") == FILTER), F.length("keys"))
-    names = [{r.shard: r.file.rsplit("/", 1)[1] for r in rows} for rows in (tokens_, filters)]
-    return CountModel(*(tuple(own.get(k, "") for k in range(shards)) for own in names),
-                      sum(max((r.size for r in rows), default=0) for rows in (tokens_, filters)), first_probes,
-                      sum(r.n_tokens for r in tokens_), sum(r.n_distinct for r in tokens_))
+    found = ["shard", F.length("keys").alias("size"), F.substring_index(F.input_file_name(), "/", -1).alias("file")]
+    singles = spark.read.schema(schema).parquet(f"{folder}/tokens").select(*found, "n_tokens", "n_distinct").collect()
+    filters = gathered.where(F.col("kind") == FILTER).select(*found).collect()
+    paths = [{r.shard: f"{part}/{r.file}" for r in rows} for part, rows in ((f"{folder}/tokens", singles), (f"{folder}/gathered/kind={FILTER}", filters))]
+    return CountModel(*(tuple(own.get(k, "") for k in range(shards)) for own in paths),
+                      3 * max((r.size for r in singles), default=0) + max((r.size for r in filters), default=0), first_probes,
+                      sum(r.n_tokens for r in singles), sum(r.n_distinct for r in singles))
 
 
 def _record(shards: Iterable[int], kind: int, keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +37,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterat
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def arrow_files(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder, and the folder's path in it, for tasks that read or write files themselves."""
+    for hadoop, arrow in (("s3a://", "s3://"), ("file:///", "/")):
+        if folder.startswith(hadoop):
+            folder = arrow + folder.removeprefix(hadoop)
+    return fs.FileSystem.from_uri(folder.removeprefix("file:"))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.shared import small_batches, table, utf8
+from churnkit.llm.shared import arrow_files, small_batches, table, utf8
 from churnkit.session import run_dir
 
 END_ID = 1
@@ -75,13 +75,6 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    for hadoop, arrow in (("s3a://", "s3://"), ("file:///", "/")):
-        if folder.startswith(hadoop):
-            folder = arrow + folder.removeprefix(hadoop)
-    return fs.FileSystem.from_uri(folder.removeprefix("file:"))
-
-
 def _array(files: fs.FileSystem, path: str, dtype: str | np.dtype) -> np.ndarray:
     """The file as an array, mapped into memory where the file system is a mounted one."""
     if isinstance(files, fs.LocalFileSystem):
@@ -104,7 +97,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     shards = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     rows = (docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
             .repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text"))
-    files, root = _open(folder)
+    files, root = arrow_files(folder)
     files.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         end = np.array([end_id], dtype=tokenizer.dtype).tobytes()
         context = TaskContext.get()
         shard = context.partitionId()
-        files, root = _open(folder)
+        files, root = arrow_files(folder)
         own = {k: f"{root}/.{k}-{shard:05d}-{context.taskAttemptId()}" for k in ("ids", "lengths", "documents")}
         n_ids = 0
         with (files.open_output_stream(own["ids"]) as ids, files.open_output_stream(own["lengths"]) as lengths,
@@ -132,7 +125,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     bases = [0, *accumulate(counts.get(k, 0) for k in range(shards))]
 
     def offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(folder)
+        files, root = arrow_files(folder)
         for batch in batches:
             for shard in batch.column(0).to_pylist():
                 if shard in counts:
@@ -153,7 +146,7 @@ def read_token_files(spark: SparkSession, folder: str, tokenizer_path: str, shar
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(folder)
+        files, root = arrow_files(folder)
         dtype = word_tokenizer(tokenizer_path).dtype
         for shard in (k for batch in batches for k in batch.column(0).to_pylist()):
             if files.get_file_info(f"{root}/offsets-{shard:05d}.bin").type == fs.FileType.NotFound:
