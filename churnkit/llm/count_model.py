@@ -13,8 +13,8 @@ vocabulary hardly ever get a wrong yes. Wrong answers to later questions are in
 So the shares of a token's successors add up to one.
 
 All is cut into shards by hash, in files below the checkpoint folder. Every worker reads
-them from there, as many at once as fit in a fixed amount of memory, one shard at least,
-so the model may grow with the corpus.
+them from there one after another, once for each large block of text, and keeps as many as
+fit in a fixed amount of memory. So the model may grow with the corpus.
 
 A token's probability mixes its share among the successors of the token before it with
 its overall share. The weight depends on how often the token before it occurs, and is the
@@ -24,7 +24,7 @@ of the counts in turn.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import groupby
@@ -47,8 +47,8 @@ PROBES = 6
 WEIGHTS = (0.0001, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
 LEVELS = 40
 #: Bytes of the model that one worker keeps in memory, and tokens it handles at once.
-MODEL_BYTES = 200 << 20
-TOKENS = 1 << 20
+MODEL_BYTES = 64 << 20
+TOKENS = 1 << 21
 #: Bytes of training text for each shard of the model.
 SHARD_TEXT = 32 << 20
 FOLDS = 5
@@ -70,8 +70,8 @@ def token_blocks(texts: Iterable[bytes | None], most: int = TOKENS) -> Iterator[
         held.append(tokens(some))
         size += len(held[-1][0])
         if size >= most:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, size = [], 0
+            joined, held, size = tuple(map(np.concatenate, zip(*held))), [], 0
+            yield joined
     if held:
         yield tuple(map(np.concatenate, zip(*held)))
 
@@ -164,31 +164,48 @@ class CountModel:
     n_distinct: int
     weights: tuple[float, ...] = ()
 
-    def counts(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: its exact count, the sum over its successors, and the filter's count of it with the token before."""
-        load = _shard_reader(max(1, MODEL_BYTES // max(1, self.shard_bytes)))
-        single, back = np.unique(found, return_inverse=True)
-        joined, joined_back = np.unique(pairs(found), return_inverse=True)
-        count, followed, together = np.zeros(len(single), dtype=np.int64), np.zeros(len(single)), np.zeros(len(joined))
-        shards = len(self.tokens)
-        for k, (a, b) in enumerate(zip(_cut(single, shards), _cut(joined, shards))):
-            if a.start == a.stop and b.start == b.stop:
-                continue
-            keys, counts, sums, packed = load(self.tokens[k], self.filters[k], k)
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, single[a]), len(keys) - 1)
-                known = keys[at] == single[a]
-                count[a], followed[a] = np.where(known, counts[at], 0), np.where(known, sums[at], 0)
-            if len(packed):
-                together[b] = read_filter(packed, joined[b], self.first_probes)
-        return count[back], followed[back], together[joined_back]
+    def _read(self, files: tuple[str, ...], shard: int, columns: dict[str, type]) -> list[np.ndarray]:
+        if not files[shard]:
+            return [np.zeros(0, kind) for kind in columns.values()]
+        kept = _kept(self.tokens)
+        if found := kept.get((files[shard], shard)):
+            return found
+        store, path = arrow_files(files[shard])
+        rows = pq.read_table(path, filesystem=store, columns=list(columns), filters=[("shard", "=", shard)], partitioning=None)
+        found = [np.frombuffer(rows[name][0].as_buffer(), kind) for name, kind in columns.items()]
+        if shard < MODEL_BYTES // max(1, self.shard_bytes):
+            kept[files[shard], shard] = found
+        return found
+
+    def counts(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token: its exact count, and the sum over its successors."""
+
+        def answer(shard: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            keys, counts, sums = self._read(self.tokens, shard, {"keys": np.uint64, "counts": np.int64, "sums": np.float64})
+            if not len(keys):
+                return np.zeros(len(own), np.int64), np.zeros(len(own))
+            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            known = keys[at] == own
+            return np.where(known, counts[at], 0), np.where(known, sums[at], 0)
+
+        return _looked_up(found, len(self.tokens), answer, np.int64, np.float64)
+
+    def pair_counts(self, found: np.ndarray) -> np.ndarray:
+        """For each token, the filter's count of it with the token before."""
+
+        def answer(shard: int, own: np.ndarray) -> tuple[np.ndarray]:
+            packed, = self._read(self.filters, shard, {"keys": np.uint8})
+            return (read_filter(packed, own, self.first_probes) if len(packed) else np.zeros(len(own)),)
+
+        return _looked_up(pairs(found), len(self.filters), answer, np.float64)[0]
 
     def shares(self, found: np.ndarray, lengths: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, ...]:
         """For each token: overall share, share after the token before, ``level`` of that token, own count.
 
         left_out: 1 to take the token itself out of the counts.
         """
-        count, followed, together = self.counts(found)
+        count, followed = self.counts(found)
+        together = self.pair_counts(found)
         end = lengths[0] - 1
         before, total = (np.concatenate([x[end:end + 1], x[:-1]]) for x in (count, followed))
         overall = (np.maximum(count - left_out, 0) + 0.5) / (self.n_tokens - left_out + 0.5 * (self.n_distinct + 1))
@@ -208,20 +225,23 @@ def level(counts: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _shard_reader(most: int):
-    def row(file: str, shard: int, columns: list[str]) -> list[bytes]:
-        if not file:
-            return [b""] * len(columns)
-        files, path = arrow_files(file)
-        found = pq.read_table(path, filesystem=files, columns=columns, filters=[("shard", "=", shard)], partitioning=None)
-        return [found[c][0].as_py() for c in columns]
-
-    @lru_cache(maxsize=most)
-    def load(tokens_: str, filter_: str, shard: int) -> tuple[np.ndarray, ...]:
-        keys, counts, sums = row(tokens_, shard, ["keys", "counts", "sums"])
-        packed, = row(filter_, shard, ["keys"])
-        return np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64), np.frombuffer(sums, np.float64), np.frombuffer(packed, np.uint8)
-    return load
+def _kept(model: tuple[str, ...]) -> dict[tuple[str, int], list[np.ndarray]]:
+    """The shards that a worker process keeps in memory, all of the model it used last."""
+    return {}
+
+
+def _looked_up(keys: np.ndarray, shards: int, answer: Callable[[int, np.ndarray], tuple[np.ndarray, ...]], *kinds: type) -> tuple[np.ndarray, ...]:
+    """What ``answer`` gives for each key; it is asked once for each shard, with the shard's different keys in order."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    found = tuple(np.zeros(len(keys), kind) for kind in kinds)
+    for shard, own in enumerate(_cut(keys, shards)):
+        if own.start < own.stop:
+            starts = np.flatnonzero(np.diff(keys[own], prepend=~keys[own.start]))
+            times = np.diff(starts, append=own.stop - own.start)
+            for all_, some in zip(found, answer(shard, keys[own][starts])):
+                all_[order[own]] = np.repeat(some, times)
+    return found
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[int, Iterator[tuple]]]]]:
@@ -238,18 +258,23 @@ def train(docs: DataFrame) -> CountModel:
     shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_TEXT)
     first_probes = max(16, size.bit_length())  # a wrong yes is rarer than one in as many pairs as the text has bytes
 
+    def counted(found: np.ndarray, kind: int) -> pa.RecordBatch:
+        keys = found if kind == SINGLE else pairs(found)
+        order, starts = _distinct(keys)
+        counts = np.diff(starts, append=len(keys)).astype(np.uint32)
+        first = order[starts]
+        del order, starts  # as large as the block
+        keys, before = keys[first], found[:0] if kind == SINGLE else preceding(found)[first]
+        cut = _cut(keys, shards)
+        return pa.record_batch(
+            [pa.array(range(shards), pa.int32()), pa.array([kind] * shards, pa.int32()),
+             *(pa.array([x[c].tobytes() for c in cut], pa.binary()) for x in (keys, before, counts))],
+            ["shard", "kind", "keys", "before", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, _ in token_blocks((t.as_py() for batch in small_batches(batches) for t in batch.column(0)), 4 * TOKENS):
-            for kind, keys, before in ((SINGLE, found, None), (FILTER, pairs(found), preceding(found))):
-                order, starts = _distinct(keys)
-                counts = np.diff(starts, append=len(keys)).astype(np.uint32)
-                first = order[starts]
-                keys, before = keys[first], first[:0] if before is None else before[first]
-                cut = _cut(keys, shards)
-                yield pa.record_batch(
-                    [pa.array(range(shards), pa.int32()), pa.array([kind] * shards, pa.int32()),
-                     *(pa.array([x[c].tobytes() for c in cut], pa.binary()) for x in (keys, before, counts))],
-                    ["shard", "kind", "keys", "before", "counts"])
+        for found, _ in token_blocks((t.as_py() for batch in small_batches(batches) for t in batch.column(0)), 2 * TOKENS):
+            yield counted(found, SINGLE)
+            yield counted(found, FILTER)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, kinds in _by_shard(batches):
