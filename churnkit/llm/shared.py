@@ -9,7 +9,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.session import checkpointed
+from churnkit.session import checkpointed, run_dir
 
 
 #: Tables up to this size are sent whole to every worker when they are joined.
@@ -23,6 +23,13 @@ def looked_up(df: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet below the checkpoint folder, which takes much less disk than a checkpoint."""
+    path = run_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utf8(column: str) -> Column:
     """The column's UTF-8 bytes, which need no decoding in Python workers."""
     return F.col(column).cast("binary")
