@@ -33,6 +33,8 @@ NULL_ID = -(1 << 63)
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker keeps before it starts anew.
 KNOWN_WORDS = 1_000_000
+#: New words that are encoded together.
+WORDS_AT_ONCE = 20_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -43,8 +45,9 @@ def vocabulary_path(folder: str | None = None) -> str:
 class WordTokenizer:
     """Encodes texts word by word, which this needs: no token of the vocabulary spans white space.
 
-    Ids come out as little-endian bytes. Strings of special tokens in a text are
-    ordinary text.
+    Words not met before are encoded many at once, with a lone NUL character between
+    them, for which the vocabulary must have one id. Ids come out as little-endian bytes.
+    Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -55,18 +58,32 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[bytes, bytes] = {}
+        self._between, = self._ids(b"\0")
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        found, = self._tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(found.ids, dtype=self.dtype)
+
+    def _learn(self, words: list[bytes]) -> None:
+        ids = self._ids(b" \0 ".join([*words, b""]))
+        ends = np.flatnonzero(ids == self._between) * ids.itemsize
+        ids = ids.tobytes()
+        self._known.update(zip(words, [ids[a:b] for a, b in zip([0, *(ends + self.dtype.itemsize).tolist()], ends.tolist())]))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, without an end id."""
         split = [t.split() for t in texts]
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
-        known = self._known
-        new = list({w for words in split for w in words if w not in known})
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype=self.dtype).tobytes()) for w, e in zip(new, found))
+        new = list(set().union(*split).difference(self._known))
+        with_nul = [w for w in new if b"\0" in w]
+        if with_nul:
+            self._known.update((w, self._ids(w).tobytes()) for w in with_nul)
+            new = [w for w in new if b"\0" not in w]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[start:start + WORDS_AT_ONCE])
         for words in split:
-            yield b"".join([known[w] for w in words])
+            yield b"".join(map(self._known.__getitem__, words))
 
 
 @cache

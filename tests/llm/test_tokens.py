@@ -15,7 +15,7 @@ from churnkit.llm import byte_bpe, token_files
 from tests.llm.conftest import prose
 
 ODD = ["", " ", "a", "A  b\n\n c\t", "é ́a ΣΑΣ  x\u0085y \x1cz 'sabc don't 'll İI", "<|endoftext|> x", "漢字かな 한글 \U0001F600",
-       "!" * 500, "x" * 3000, " " * 900]
+       "!" * 500, "x" * 3000, " " * 900, "a\0b \0 \0\0 ́x ́ c\0"]
 
 
 def texts():
