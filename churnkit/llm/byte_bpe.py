@@ -1,10 +1,10 @@
 """Byte-level BPE: encoding by a finite-state transducer that is built as texts need it.
 
 The encoding of a text's first i bytes ends with one token, and which one depends on
-few bytes before it. A state therefore holds the bytes that later ones can still
-regroup, and the token before them. Reading a byte leads to another state and emits
-the tokens that are settled by then. States and their transitions are made when first
-reached and kept for the texts that follow.
+few bytes before it. A state therefore holds the places where a token can start that
+ends in later bytes, and the tokens up to each of them. Reading a byte leads to another
+state and emits the tokens that all places have in common by then. States and their
+transitions are made when first reached and kept for the texts that follow.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from bisect import insort
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import batched, chain
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
@@ -31,29 +32,24 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: States, and encoded pieces, that a worker keeps before it starts anew.
 KNOWN_STATES = 300_000
 KNOWN_PIECES = 600_000
+BYTES = [bytes((i,)) for i in range(256)]
 
 
-class State:
+class State(NamedTuple):
     """What the transducer remembers between two bytes.
 
-    ``pending``: bytes not settled yet. ``cuts[i]``: the token that ends their first i
-    bytes, and where it starts. ``open``: places in them where a token can start that
-    ends in later bytes.
+    ``tail``: the last bytes, as far as later ones can still regroup them. ``places``: where
+    in them a token can start that ends in later bytes; the last one is their end.
+    ``paths``: for each place the tokens up to it that aren't emitted yet, after the last
+    one that is (-1 where there is none, or no place needs it).
     """
 
-    __slots__ = ("pending", "cuts", "open", "next")
+    tail: bytes
+    places: tuple[int, ...]
+    paths: tuple[tuple[int, ...], ...]
 
-    def __init__(self, pending: bytes, cuts: list[tuple[int, int]], open_at: list[int]):
-        self.pending, self.cuts, self.open, self.next = pending, cuts, open_at, {}
 
-
-def tokens_before(cuts: list[tuple[int, int]], end: int) -> list[int]:
-    """The tokens of the first ``end`` pending bytes."""
-    found = []
-    while end:
-        token, end = cuts[end]
-        found.append(token)
-    return found[::-1]
+FIRST = State(b"", (0,), ((-1,),))
 
 
 class ByteBpe(dict):
@@ -69,12 +65,23 @@ class ByteBpe(dict):
         self.split = regex.compile(SPLIT).findall
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._beside: dict[tuple[int, int], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.states: dict[tuple[int, bytes], State] = {}
+        self._start_anew(FIRST)
+
+    def _start_anew(self, state: State) -> int:
+        """Forget all states but the first and this one, whose number is returned."""
+        self.states: list[State] = []
+        self.numbers: dict[State, int] = {}
+        #: By state and byte: the next state, and the tokens emitted on the way. A state's number leaves room for the byte.
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
         self._beside.clear()
-        self.first = State(b"", [(-1, 0)], [0])
+        self._number(FIRST)
+        return self._number(state)
+
+    def _number(self, state: State) -> int:
+        number = self.numbers.setdefault(state, len(self.states) << 8)
+        if number >> 8 == len(self.states):
+            self.states.append(state)
+        return number
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens that merging joins last to make this one; itself twice for a single byte, None if merging never makes it."""
@@ -115,51 +122,49 @@ class ByteBpe(dict):
             self._beside[left, right] = known
         return known
 
-    def _step(self, state: State, byte: int) -> tuple[State, list[int]]:
-        pending = state.pending + bytes((byte,))
-        end, cuts = len(pending), state.cuts
-        for at in state.open:
-            token = self.ranks.get(pending[at:])
-            if token is not None and self.halves(token) and (cuts[at][0] < 0 or self.beside(cuts[at][0], token)):
+    def _step(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        tail, places, paths = self.states[number >> 8]
+        tail += BYTES[byte]
+        for at, path in zip(places, paths):
+            token = self.ranks.get(tail[at:])
+            if token is not None and self.halves(token) and (path[-1] < 0 or self.beside(path[-1], token)):
                 break
-        cuts = [*cuts, (token, at)]
-        open_at = [at for at in state.open if pending[at:] in self.starts]
-        open_at.append(end)
-        # Before what all ways to go on have in common, nothing can change any more.
-        ways = open_at[:]
-        while len(ways) > 1:
-            before = cuts[ways.pop()][1]
-            if before not in ways:
-                insort(ways, before)
-        settled = ways[0]
-        done = tokens_before(cuts, settled)
-        if settled:
-            cuts = [(cuts[settled][0], 0), *((t, at - settled) for t, at in cuts[settled + 1:])]
-            pending, open_at = pending[settled:], [at - settled for at in open_at]
-        key = (cuts[0][0], pending)
-        after = self.states.get(key)
-        if after is None:
-            after = self.states[key] = State(pending, cuts, open_at)
-        step = state.next[byte] = after, done
+        path = *path, token
+        ways = [(at, way) for at, way in zip(places, paths) if tail[at:] in self.starts]
+        if ways:
+            ways.append((len(tail), path))
+            same, shortest = 1, min([len(way) for _, way in ways])
+            while same < shortest and all([way[same] == path[same] for _, way in ways]):
+                same += 1
+            last = path[same - 1] if same == shortest else -1
+            skip = ways[0][0]
+            state = State(tail[skip:], tuple([at - skip for at, _ in ways]), tuple([(last, *way[same:]) for _, way in ways]))
+        else:
+            same, state = len(path), State(b"", (0,), ((token,),))
+        step = self.steps[number | byte] = self._number(state), path[1:same]
         return step
 
+    def _merged(self, data: bytes) -> tuple[int, ...]:
+        """The tokens of a piece, by way of the transducer."""
+        number, found = 0, []
+        for start in range(0, len(data), 1 << 16):
+            if len(self.states) > KNOWN_STATES:
+                number = self._start_anew(self.states[number >> 8])
+            known = self.steps.get
+            for byte in data[start:start + (1 << 16)]:
+                number, done = known(number | byte) or self._step(number, byte)
+                if done:
+                    found += done
+        return (*found, *self.states[number >> 8].paths[-1][1:])
+
     def __missing__(self, piece: str) -> tuple[int, ...]:
         data = piece.encode("utf-8", "surrogateescape")
-        if (whole := self.ranks.get(data)) is not None:
-            found = [whole]
-        else:
-            if len(self.states) > KNOWN_STATES:
-                self._forget()
+        whole = self.ranks.get(data)
+        ids = self._merged(data) if whole is None else (whole,)
+        if len(data) <= 64:
             if len(self) > KNOWN_PIECES:
                 self.clear()
-            state, found = self.first, []
-            for byte in data:
-                state, done = state.next.get(byte) or self._step(state, byte)
-                found += done
-            found += tokens_before(state.cuts, len(state.pending))
-        if len(data) > 64:
-            return tuple(found)
-        self[piece] = ids = tuple(found)
+            self[piece] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
@@ -169,7 +174,7 @@ class ByteBpe(dict):
         """The text, part by part; a character whose bytes span two parts comes with the second."""
         machine = codecs.getincrementaldecoder("utf-8")("surrogateescape")
         for some in batched(ids, at_once):
-            yield machine.decode(b"".join([self.bytes_of[i] for i in some]))
+            yield machine.decode(b"".join(map(self.bytes_of.__getitem__, some)))
         yield machine.decode(b"", True)
 
 
@@ -196,7 +201,7 @@ def encoded_and_decoded(docs: DataFrame, ranks_path: str) -> DataFrame:
                 decoded = hashlib.sha256()
                 for part in bpe.decode(ids):
                     decoded.update(part.encode("utf-8", "surrogateescape"))
-                rows.append((len(ids), hashlib.sha256(",".join([bpe.written[i] for i in ids]).encode()).hexdigest(), decoded.hexdigest()))
+                rows.append((len(ids), hashlib.sha256(",".join(map(bpe.written.__getitem__, ids)).encode()).hexdigest(), decoded.hexdigest()))
             n, sha, back = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(sha, pa.string()), pa.array(back, pa.string())],
                                   ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
