@@ -44,3 +44,24 @@ def test_no_rows_and_repeated_ids(spark):
     assert make([]).count() == 0
     got = sorted(map(tuple, make([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, None)]).collect()))
     assert got == [(1, 1, 1, True), (1, 1, 1, True), (2, 0, 2, True)]
+
+
+def test_many_vectors_are_sent_few_times_each():
+    for n in (50_000, 600_000):
+        cells, joined = embeddings.plan(n, 64)
+        assert joined <= 16
+        assert n * joined / cells <= 5000  # compared with each other at once
+
+
+def test_pairs_at_the_threshold_are_found_among_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BUCKET", 20)
+    draw = np.random.default_rng(5)
+    one, other = draw.standard_normal((2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = 0.901 * one + (1 - 0.901 ** 2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([one, other]))]
+    got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = {(r.vec_id, r.component_id) for r in got.where("n_links = 1 and not kept").collect()}
+    assert found <= {(i + 2000, i) for i in range(2000)}
+    assert len(found) >= 0.99 * 2000
