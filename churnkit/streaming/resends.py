@@ -43,8 +43,25 @@ def _changes(rows: DataFrame, columns: list[str]) -> DataFrame:
     return there.withColumn("change", change).where("change <> 0").drop("there", "step")
 
 
+def numbered_rows(files: DataFrame, number: str) -> DataFrame:
+    """``workbook_rows`` of ``files`` (path, content), which keep the ``number`` of their file beside its path."""
+    return workbook_rows(files.select(F.to_json(F.struct(number, "path")).alias("path"), "content"))
+
+
+def numbered_sheet(rows: DataFrame, sheet: str, number: str) -> DataFrame:
+    """One sheet of ``numbered_rows`` in raw layout, with ``number`` as a column."""
+    return (as_raw_sheet(sheet_table(rows, sheet), sheet)
+            .withColumn(number, F.get_json_object("source_file", f"$.{number}").cast("bigint"))
+            .withColumn("source_file", F.get_json_object("source_file", "$.path")))
+
+
 def passing_sendings(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(at): the sendings after which the valid workbooks together pass every gate.
+    """(at): the sendings after which the valid workbooks together pass every gate."""
+    return sending_states(customers, accounts).where((F.col("at_fault") == 0) & F.col("all_countries")).select("at")
+
+
+def sending_states(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each sending that changes a row: how many customers then fail a gate, and whether every expected country is there.
 
     Both sheets are in raw layout, with the ``sending_id`` and ``until`` of their workbook.
     """
@@ -73,7 +90,7 @@ def passing_sendings(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     # One row per sending from here on.
     totals = states.select("at", *((F.col(c) - b).alias(c) for c, b in zip(figures, before))).groupBy("at").agg(*(F.sum(c).alias(c) for c in figures))
     totals = totals.select("at", *(F.sum(c).over(Window.orderBy("at")).alias(c) for c in figures))
-    return totals.where((F.col("at_fault") == 0) & (F.least(*expected) > 0)).select("at")
+    return totals.select("at", "at_fault", (F.least(*expected) > 0).alias("all_countries"))
 
 
 class PublishResentWorkbooks:
@@ -86,8 +103,7 @@ class PublishResentWorkbooks:
         spark, kept = batch.sparkSession, f"{self.output_dir}/workbooks"
         # A batch that comes again after a stop replaces what it kept.
         batch.select("sending_id", "path").write.mode("overwrite").parquet(f"{kept}/sendings/batch_id={batch_id}")
-        ids = F.to_json(F.struct("sending_id", "path")).alias("path")
-        workbook_rows(batch.select(ids, "content")).write.mode("overwrite").parquet(f"{kept}/rows/batch_id={batch_id}")
+        numbered_rows(batch, "sending_id").write.mode("overwrite").parquet(f"{kept}/rows/batch_id={batch_id}")
 
         up_to_now = F.col("batch_id") <= batch_id
         sendings = with_validity(spark.read.parquet(f"{kept}/sendings").where(up_to_now).select("sending_id", "path"))
@@ -95,9 +111,7 @@ class PublishResentWorkbooks:
         first = batch.agg(F.min("sending_id")).first()[0]
         sendings = sendings.where(F.col("until").isNull() | (F.col("until") >= F.lit(first))).select("sending_id", "until")
         rows = spark.read.parquet(f"{kept}/rows").where(up_to_now)
-        customers, accounts = (
-            as_raw_sheet(sheet_table(rows, s), s).withColumn("sending_id", F.get_json_object("source_file", "$.sending_id").cast("bigint"))
-            .withColumn("source_file", F.get_json_object("source_file", "$.path")).join(sendings, "sending_id") for s in SHEETS)
+        customers, accounts = (numbered_sheet(rows, s, "sending_id").join(sendings, "sending_id") for s in SHEETS)
         newest = passing_sendings(customers, accounts).where(F.col("at") >= F.lit(first)).agg(F.max("at")).first()[0]
         # A sending that changes no row leaves the state before it, which is published already or failed.
         if newest is not None:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from churnkit import config as cfg
 from churnkit.operators.segments import rate_views
+from churnkit.streaming import resends
+from churnkit.streaming.deliveries import publish_deliveries
 from churnkit.streaming.resends import passing_sendings, published_resends, start_resend_cleaning, with_validity
 from churnkit.streaming.workbooks import (
     PublishCleanedWorkbooks,
@@ -74,6 +76,46 @@ def test_stop_between_publishing_and_recording(spark, scratch, monkeypatch):
     assert history[0].published_at == published
 
 
+def test_backlog_is_cleaned_together_and_published_one_by_one(spark, scratch, monkeypatch):
+    out, landing, columns = f"{scratch}/out", f"{scratch}/landing", "delivery_id long, path string, content binary"
+    parsed, parse = [], resends.workbook_rows
+    monkeypatch.setattr(resends, "workbook_rows", lambda files: (parsed.append(1), parse(files))[1])
+
+    def deliver(*deliveries):
+        for number, *files in deliveries:
+            land(spark, landing, [(number, p, bytearray(workbook(customers_of(c), accounts_of(a)))) for p, c, a in files], columns)
+        stream = spark.readStream.schema(columns)
+        publish_deliveries(stream.parquet(landing), stream.option("maxFilesPerTrigger", 1).parquet(landing), out, f"{scratch}/checkpoint")
+
+    def versions():
+        return [(r.version, r.batch_id, r.files, r.row_count) for r in publication_history(spark, out).orderBy("version").collect()]
+
+    deliver((1, ("b", range(1, 7), range(1, 7)), ("a", range(5, 9), range(5, 9))), (2, ("c", [1, 2], [1, 2])), (4, ("d", [2, 9], [2, 9])))
+    assert versions() == [(1, 0, ["a", "b"], 8), (2, 1, ["c"], 8), (3, 2, ["d"], 9)]
+    assert len(parsed) == 1
+    # Delivery 6 lacks an account that 7 brings too late.
+    rest = (5, ("e", [9, 10], [9, 10])), (6, ("f", [11, 12], [11])), (7, ("g", [12], [12]))
+    for new in (rest, ()):
+        with pytest.raises(Exception, match="GateError"):
+            deliver(*new)
+        assert versions()[3:] == [(4, 3, ["e"], 10)]
+        assert sorted(r.CustomerId for r in published_table(spark, out).collect()) == list(range(1, 11))
+    shown = dashboard_history(spark, out).where("version = 4")
+    now = rate_views(published_table(spark, out)).drop("sort_pos")
+    assert sorted((tuple(r)[1:] for r in shown.collect()), key=str) == sorted(map(tuple, now.collect()), key=str)
+
+
+def test_backlog_that_begins_with_a_fault_publishes_nothing(spark, scratch):
+    columns = "delivery_id long, path string, content binary"
+    for number, keys in enumerate(([], [1, 2, 3]), 1):
+        land(spark, f"{scratch}/landing", [(number, f"{number}", bytearray(workbook(customers_of(keys), accounts_of(keys))))], columns)
+    stream = spark.readStream.schema(columns)
+    with pytest.raises(Exception, match="GateError"):
+        publish_deliveries(stream.parquet(f"{scratch}/landing"), stream.option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing"),
+                           f"{scratch}/out", f"{scratch}/checkpoint")
+    assert publication_history(spark, f"{scratch}/out").count() == 0
+
+
 def plain_gates(customers, accounts):
     """Whether two lists of raw rows pass all gates."""
     customers, accounts = set(customers), set(accounts)
