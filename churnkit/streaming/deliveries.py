@@ -8,6 +8,7 @@ of its rows. So two streams read the same deliveries:
   that a delivery adds to the cleaned table are written to a folder of their own.
 * The other takes one delivery in a micro-batch and publishes it as a version: the prepared
   folder moves into the table, and the version gets its mark and its record in the history.
+  These are single rows, which are written without Spark jobs.
 
 The result has the layout of ``churnkit.streaming.workbooks`` and is read by the same functions.
 Deliveries must arrive in ascending ``delivery_id``.
@@ -26,6 +27,7 @@ from churnkit import config as cfg
 from churnkit.operators.cleaning import card_differs, clean_customer_sheet, join_sheets, parse_account_sheet
 from churnkit.operators.reconcile import enforce_gates, gate_violations
 from churnkit.session import hadoop_path
+from churnkit.sinks.files import write_record
 from churnkit.streaming.resends import SHEETS, numbered_rows, numbered_sheet, sending_states
 from churnkit.streaming.workbooks import PublishCleanedWorkbooks, _batches, _touching, _write_batch
 
@@ -69,16 +71,15 @@ class PrepareDeliveries:
 
         new_c, new_a = (s.where((F.col("delivery_id") >= first) & passed) for s in (customers, accounts))
         brought = new_c.select(F.col(cfg.KEY).alias("CustomerId"), "delivery_id")
-        parsed = parse_account_sheet(new_a)
-        cleaned = join_sheets(clean_customer_sheet(new_c), parsed).join(brought, "CustomerId").select(*cfg.CLEANED_COLUMNS, "delivery_id")
-        differing = parsed.join(brought, "CustomerId").groupBy("delivery_id").agg(F.count_if(card_differs()).alias("differing_rows"))
-        for name, rows in (("cleaned", cleaned), ("card_differences", differing)):
-            (rows.hint("rebalance", "delivery_id").write.mode("overwrite").partitionBy("delivery_id")
-             .parquet(f"{self.prepared}/{name}/{batch_id}"))
+        cleaned = (join_sheets(clean_customer_sheet(new_c), parse_account_sheet(new_a)).join(brought, "CustomerId")
+                   .select(*cfg.CLEANED_COLUMNS, "delivery_id"))
+        path = f"{self.prepared}/cleaned/{batch_id}"
+        cleaned.hint("rebalance", "delivery_id").write.mode("overwrite").partitionBy("delivery_id").parquet(path)
         files = batch.where(passed).groupBy("delivery_id").agg(F.sort_array(F.collect_set("path")).alias("files"))
-        sizes = brought.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("new_rows"))
+        sizes = (spark.read.schema(cleaned.schema).parquet(path).groupBy("delivery_id")
+                 .agg(F.count(F.lit(1)).alias("new_rows"), F.count_if(card_differs()).alias("differing_rows")))
         _write_batch(files.join(sizes, "delivery_id", "left").select(
-            "delivery_id", "files", F.coalesce("new_rows", F.lit(0)).alias("new_rows"), F.lit(batch_id).alias("part")),
+            "delivery_id", "files", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("new_rows", "differing_rows")), F.lit(batch_id).alias("part")),
             batch_id, f"{self.prepared}/records")
         if failing is not None:
             customers, accounts = (s.where(F.col("delivery_id") <= failing) for s in (customers, accounts))
@@ -108,18 +109,19 @@ class PublishPreparedDeliveries(PublishCleanedWorkbooks):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, record = batch.sparkSession, self._prepared(batch)
-        mark, files = hadoop_path(spark, f"{self.current_path}/batch_id={batch_id}")
-        path = lambda name: hadoop_path(spark, name)[0]
-        if not files.exists(path(f"{mark}/_SUCCESS")):
-            for name, table in (("cleaned", self.cleaned_path), ("card_differences", self.card_path)):
-                source, target = path(f"{self.output_dir}/prepared/{name}/{record.part}/delivery_id={record.delivery_id}"), path(f"{table}/batch_id={batch_id}")
-                # After a stop the folder may have moved already; a delivery of known rows has none.
-                if files.exists(source) and not files.exists(target):
-                    files.mkdirs(target.getParent())
-                    if not files.rename(source, target):
-                        raise OSError(f"{source} can't be moved to {target}")
-            _write_batch(spark.range(0, 1, 1, 1).select(F.lit(batch_id).alias("published")), batch_id, self.current_path)
-        written = max(f.getModificationTime() for f in files.globStatus(path(f"{mark}/*.parquet")))
+        mark = f"{self.current_path}/batch_id={batch_id}"
+        marks, files = hadoop_path(spark, f"{mark}/*.parquet")
+        if not files.globStatus(marks):
+            source, target = (hadoop_path(spark, p)[0] for p in (
+                f"{self.output_dir}/prepared/cleaned/{record.part}/delivery_id={record.delivery_id}", f"{self.cleaned_path}/batch_id={batch_id}"))
+            # After a stop the folder may have moved already; a delivery of known rows has none.
+            if files.exists(source) and not files.exists(target):
+                files.mkdirs(target.getParent())
+                if not files.rename(source, target):
+                    raise OSError(f"{source} can't be moved to {target}")
+            write_record(spark, f"{self.card_path}/batch_id={batch_id}", differing_rows=pa.scalar(record.differing_rows, pa.int64()))
+            write_record(spark, mark, published=pa.scalar(batch_id, pa.int32()))
+        written = max(f.getModificationTime() for f in files.globStatus(marks))
         self._add_record(spark, batch_id, record, datetime.fromtimestamp(written / 1000, timezone.utc))
 
     def _add_record(self, spark: SparkSession, batch_id: int, record: tuple, published_at: datetime) -> None:
@@ -129,8 +131,8 @@ class PublishPreparedDeliveries(PublishCleanedWorkbooks):
             self._last = (datetime.fromtimestamp((at or 0) / 1e6, timezone.utc), rows or 0)
         # Clocks may be set back; the history never goes back.
         self._last = (max(self._last[0], published_at), self._last[1] + record.new_rows)
-        row = pa.table({"published_at": pa.array([self._last[0]], pa.timestamp("us", "UTC")), "files": [record.files], "row_count": [self._last[1]]})
-        _write_batch(spark.createDataFrame(row), batch_id, self.history_path)
+        write_record(spark, f"{self.history_path}/batch_id={batch_id}", published_at=pa.scalar(self._last[0], pa.timestamp("us", "UTC")),
+                     files=pa.scalar(record.files, pa.list_(pa.string())), row_count=pa.scalar(self._last[1], pa.int64()))
 
 
 def publish_deliveries(arrived: DataFrame, one_by_one: DataFrame, output_dir: str, checkpoint_location: str) -> None:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from churnkit import config as cfg
 from churnkit.operators.segments import rate_views
 from churnkit.streaming import resends
-from churnkit.streaming.deliveries import publish_deliveries
+from churnkit.streaming.deliveries import PublishPreparedDeliveries, publish_deliveries
 from churnkit.streaming.resends import passing_sendings, published_resends, start_resend_cleaning, with_validity
 from churnkit.streaming.workbooks import (
     PublishCleanedWorkbooks,
@@ -105,6 +106,29 @@ def test_backlog_is_cleaned_together_and_published_one_by_one(spark, scratch, mo
     assert sorted((tuple(r)[1:] for r in shown.collect()), key=str) == sorted(map(tuple, now.collect()), key=str)
 
 
+def test_publishing_a_version_writes_without_spark_jobs(spark, scratch, monkeypatch):
+    columns = "delivery_id long, path string, content binary"
+    for number, keys in enumerate(([1, 2, 3], [4], [4]), 1):
+        land(spark, f"{scratch}/landing", [(number, f"{number}", bytearray(workbook(customers_of(keys), accounts_of(keys))))], columns)
+    written, write, publish = [], DataFrameWriter.parquet, PublishPreparedDeliveries.__call__
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (written.append(1), write(*a, **k))[1])
+    counts = []
+
+    def counted(self, batch, batch_id):
+        before = len(written)
+        publish(self, batch, batch_id)
+        # A version that comes again after a stop changes nothing.
+        publish(PublishPreparedDeliveries(self.output_dir), batch, batch_id)
+        counts.append(len(written) - before)
+
+    monkeypatch.setattr(PublishPreparedDeliveries, "__call__", counted)
+    stream, out = spark.readStream.schema(columns), f"{scratch}/out"
+    publish_deliveries(stream.parquet(f"{scratch}/landing"), stream.option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing"), out, f"{scratch}/checkpoint")
+    assert counts == [0, 0, 0]
+    assert [(r.files, r.row_count) for r in publication_history(spark, out).orderBy("version").collect()] == [(["1"], 3), (["2"], 4), (["3"], 4)]
+    assert published_table(spark, out).count() == 4
+
+
 def test_backlog_that_begins_with_a_fault_publishes_nothing(spark, scratch):
     columns = "delivery_id long, path string, content binary"
     for number, keys in enumerate(([], [1, 2, 3]), 1):
