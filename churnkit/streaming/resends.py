@@ -34,8 +34,8 @@ def with_validity(sendings: DataFrame) -> DataFrame:
 def _changes(rows: DataFrame, columns: list[str]) -> DataFrame:
     """When each different row appears (change 1) and disappears (-1), however many workbooks hold it."""
     held = rows.select(*columns, "sending_id", "until").distinct()
-    steps = held.select(*columns, F.col("sending_id").alias("at"), F.lit(1).alias("step")).union(
-        held.where("until is not null").select(*columns, "until", F.lit(-1)))
+    step = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("step"))
+    steps = held.select(*columns, F.inline(F.array(step("sending_id", 1), step("until", -1)))).where("at is not null")
     row = Window.partitionBy(*columns).orderBy("at")
     there = (steps.groupBy(*columns, "at").agg(F.sum("step").alias("step"))
              .withColumn("there", (F.sum("step").over(row) > 0).cast("int")))
